@@ -18,6 +18,21 @@ def percent_change(current, previous, scale: int = 2) -> Column:
     return F.round(F.try_divide(cur - prev, prev) * F.lit(100.0), scale)
 
 
+def ordered_mean(values) -> Column:
+    """Aggregate mean whose summation runs over the group's values in ascending order.
+
+    Spark's ``avg`` adds partial sums in whatever order map outputs arrive, so the same set of
+    values can give means that differ in the last bits between runs or between two inputs. Summing
+    the sorted values makes the mean a function of the set alone, which keeps rebuilt layers
+    identical and lets two vintages of a month be compared exactly. Meant for bounded groups such
+    as one series' days in a month or year. NaN (sorted last) and infinities propagate as usual.
+    """
+    v = _col(values)
+    sorted_values = F.array_sort(F.collect_list(v))
+    total = F.aggregate(sorted_values, F.lit(0.0), lambda acc, x: acc + x)
+    return total / F.size(sorted_values)
+
+
 def same_value(a, b) -> Column:
     """Null-safe equality where NaN equals NaN and -0.0 equals 0.0."""
     x, y = _col(a), _col(b)

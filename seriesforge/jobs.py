@@ -62,9 +62,7 @@ def rejected_points(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "rejected_points")
     path = layers.layer_paths(root)["quarantine"]
     write_layer(refine.rejected_points(_envelopes(spark, data_dir)), path)
-    return spark.read.parquet(path).select(
-        "fetch_id", "series_id", "run_date", "position", "date_text", "value_text", "reason"
-    )
+    return read_layer(spark, path, schemas.REJECTED_POINTS)
 
 
 def point_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +118,7 @@ def refresh_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.incremental_refresh(
-        spark, _envelopes(spark, data_dir), run_dir(spark, "incremental_refresh"), INCREMENTAL_CUTOFF
+        spark, _envelopes(spark, data_dir), run_dir(spark, "incremental_refresh"), INCREMENTAL_CUTOFF, "year"
     )
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from seriesforge.functions.numeric import percent_change
 from seriesforge.functions.parsing import is_finite, month_from_index, month_index
-from seriesforge.operators.refine import pick_per_key
+from seriesforge.operators.monthly import GOLD_SQL
+from seriesforge.operators.refine import SILVER_SQL, pick_per_key
 from seriesforge.operators.reports import finite_changes
 
 
@@ -280,3 +281,121 @@ def coverage_gaps(gold: DataFrame) -> DataFrame:
         "series_id", F.explode(F.sequence(F.col("_m") + 1, F.col("_next") - 1)).alias("_gap"), "next_month"
     )
     return gaps.select("series_id", month_from_index("_gap").alias("month"), "next_month")
+
+
+# Expected results in DuckDB SQL over the landed tables, used to test the operators above.
+
+_GOLD_M = f"SELECT *, CAST(substr(month, 1, 4) AS INTEGER) * 12 + CAST(substr(month, 6, 2) AS INTEGER) AS m FROM ({GOLD_SQL})"
+_FINITE_GOLD = f"SELECT * FROM ({GOLD_SQL}) WHERE pct_change IS NOT NULL AND isfinite(pct_change)"
+
+YOY_CHANGE_SQL = f"""
+WITH g AS ({_GOLD_M})
+SELECT a.series_id, a.month, a.avg_value, b.avg_value AS avg_year_ago,
+       round((a.avg_value - b.avg_value) / nullif(b.avg_value, 0) * 100, 2) AS yoy_pct
+FROM g a LEFT JOIN g b ON a.series_id = b.series_id AND b.m = a.m - 12
+"""
+
+ROLLING_3M_AVERAGE_SQL = f"""
+WITH g AS ({_GOLD_M})
+SELECT a.series_id, a.month, CAST(count(*) AS INTEGER) AS n_months, avg(b.avg_value) AS avg_3m
+FROM g a JOIN g b ON a.series_id = b.series_id AND b.m BETWEEN a.m - 2 AND a.m
+GROUP BY a.series_id, a.month
+"""
+
+SEASONAL_PROFILE_SQL = f"""
+SELECT series_id, CAST(substr(month, 6, 2) AS INTEGER) AS month_of_year, count(*) AS n_years,
+       avg(pct_change) AS mean_pct
+FROM ({_FINITE_GOLD}) GROUP BY ALL
+"""
+
+VALUE_ZSCORE_OUTLIERS_SQL = f"""
+WITH g AS ({_FINITE_GOLD}),
+s AS (SELECT series_id, count(*) AS n, avg(pct_change) AS mu, stddev_samp(pct_change) AS sd FROM g GROUP BY series_id)
+SELECT g.series_id, g.month, g.pct_change, (g.pct_change - s.mu) / s.sd AS zscore
+FROM g JOIN s ON g.series_id = s.series_id
+WHERE s.n >= 3 AND s.sd > 0 AND abs((g.pct_change - s.mu) / s.sd) > 3
+"""
+
+CORRELATION_WITH_BENCHMARK_SQL = f"""
+WITH g AS ({_FINITE_GOLD}),
+b AS (SELECT month, pct_change AS y FROM g WHERE series_id = '21'),
+p AS (SELECT g.series_id, g.pct_change AS x, b.y FROM g JOIN b ON g.month = b.month WHERE g.series_id <> '21')
+SELECT series_id, count(*) AS n_months,
+       CASE WHEN var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS corr
+FROM p GROUP BY series_id HAVING count(*) >= 12
+"""
+
+LINEAR_TREND_SLOPE_SQL = f"""
+WITH g AS (SELECT series_id, CAST(m AS DOUBLE) AS t, avg_value AS y FROM ({_GOLD_M}) WHERE isfinite(avg_value))
+SELECT series_id, count(*) AS n_months, regr_slope(y, t) AS slope,
+       CASE WHEN var_pop(y) > 0 THEN power(corr(t, y), 2) END AS r2
+FROM g GROUP BY series_id HAVING count(*) >= 2
+"""
+
+REBASED_INDEX_SQL = f"""
+WITH g AS ({GOLD_SQL}),
+b AS (SELECT series_id, min(month) AS base_month, arg_min(avg_value, month) AS base FROM g GROUP BY series_id)
+SELECT g.series_id, g.month, b.base_month,
+       CASE WHEN isfinite(b.base) AND b.base <> 0 THEN 100 * g.avg_value / b.base END AS index_value
+FROM g JOIN b ON g.series_id = b.series_id
+"""
+
+MAX_DRAWDOWN_SQL = f"""
+WITH g AS (SELECT * FROM ({GOLD_SQL}) WHERE series_id NOT IN
+             (SELECT series_id FROM ({GOLD_SQL}) WHERE NOT (isfinite(avg_value) AND avg_value > 0))),
+r AS (SELECT series_id, month, avg_value,
+             max(avg_value) OVER (PARTITION BY series_id ORDER BY month ROWS UNBOUNDED PRECEDING) AS peak FROM g),
+d AS (SELECT *, (peak - avg_value) / peak * 100 AS dd FROM r),
+t AS (SELECT series_id, max(dd) AS max_drawdown FROM d GROUP BY series_id),
+tr AS (SELECT d.series_id, t.max_drawdown, min(d.month) AS trough_month FROM d JOIN t
+         ON d.series_id = t.series_id AND d.dd = t.max_drawdown GROUP BY d.series_id, t.max_drawdown)
+SELECT tr.series_id, tr.max_drawdown,
+       (SELECT min(d2.month) FROM d d2 WHERE d2.series_id = tr.series_id AND d2.month <= tr.trough_month
+          AND d2.avg_value = (SELECT peak FROM d d3 WHERE d3.series_id = tr.series_id AND d3.month = tr.trough_month))
+         AS peak_month,
+       tr.trough_month
+FROM tr
+"""
+
+DAILY_FILLED_SERIES_SQL = f"""
+WITH s AS ({SILVER_SQL}),
+b AS (SELECT series_id, min(obs_date) AS lo, max(obs_date) AS hi FROM s GROUP BY series_id),
+days AS (SELECT series_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM b)
+SELECT d.series_id, d.day, s.value, s.obs_date AS source_date, s.obs_date <> d.day AS filled
+FROM days d ASOF JOIN s ON d.series_id = s.series_id AND d.day >= s.obs_date
+"""
+
+MONTHLY_BREADTH_SQL = f"""
+WITH g AS ({_FINITE_GOLD}),
+r AS (SELECT month, pct_change, row_number() OVER (PARTITION BY month ORDER BY pct_change) AS rn,
+             count(*) OVER (PARTITION BY month) AS n FROM g)
+SELECT month, count(*) AS n_series, count(*) FILTER (WHERE pct_change > 0) AS n_up,
+       count(*) FILTER (WHERE pct_change < 0) AS n_down, count(*) FILTER (WHERE pct_change = 0) AS n_flat,
+       count(*) FILTER (WHERE pct_change > 0) / count(*) AS share_up,
+       max(pct_change) FILTER (WHERE rn = ceil(n / 2)) AS median_pct
+FROM r GROUP BY month
+"""
+
+FREQUENCY_INFERENCE_SQL = f"""
+WITH s AS (SELECT series_id, obs_date - lag(obs_date) OVER (PARTITION BY series_id ORDER BY obs_date) AS gap
+           FROM ({SILVER_SQL})),
+r AS (SELECT series_id, gap, row_number() OVER (PARTITION BY series_id ORDER BY gap) AS rn,
+             count(gap) OVER (PARTITION BY series_id) AS n FROM s WHERE gap IS NOT NULL),
+m AS (SELECT series_id, max(gap) FILTER (WHERE rn = ceil(n / 2)) AS median_gap FROM r GROUP BY series_id),
+c AS (SELECT series_id, count(*) AS n_obs FROM s GROUP BY series_id)
+SELECT c.series_id, c.n_obs, CAST(m.median_gap AS INTEGER) AS median_gap,
+       CASE WHEN c.n_obs < 2 THEN 'single' WHEN m.median_gap = 1 THEN 'daily' WHEN m.median_gap = 7 THEN 'weekly'
+            WHEN m.median_gap BETWEEN 28 AND 31 THEN 'monthly' WHEN m.median_gap BETWEEN 89 AND 92 THEN 'quarterly'
+            ELSE 'irregular' END AS frequency
+FROM c LEFT JOIN m ON c.series_id = m.series_id
+"""
+
+COVERAGE_GAPS_SQL = f"""
+WITH g AS ({_GOLD_M}),
+b AS (SELECT series_id, min(m) AS lo, max(m) AS hi FROM g GROUP BY series_id),
+allm AS (SELECT series_id, unnest(range(lo + 1, hi)) AS m FROM b),
+miss AS (SELECT a.series_id, a.m FROM allm a ANTI JOIN g ON a.series_id = g.series_id AND a.m = g.m)
+SELECT miss.series_id, printf('%04d-%02d', (miss.m - 1) // 12, (miss.m - 1) % 12 + 1) AS month,
+       (SELECT min(g.month) FROM g WHERE g.series_id = miss.series_id AND g.m > miss.m) AS next_month
+FROM miss
+"""

@@ -7,8 +7,9 @@ than filled, and the previous month of a row is the closest earlier month presen
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesforge.functions.numeric import percent_change
+from seriesforge.functions.numeric import ordered_mean, percent_change
 from seriesforge.functions.parsing import month_key, quarter_key
+from seriesforge.operators.refine import SILVER_SQL
 
 GOLD_COLUMNS = [
     "series_id",
@@ -23,10 +24,10 @@ GOLD_COLUMNS = [
 
 
 def _period_stats(silver: DataFrame, period_col: str, period) -> DataFrame:
-    # avg/min/max/count keep fixed-width buffers, so this is a hash aggregation with a map-side
-    # partial step. Spark orders NaN above every number, and a NaN makes the mean NaN.
+    # Silver holds at most one row per series and day, so a period group is bounded by the
+    # calendar. Spark orders NaN above every number, and a NaN makes the mean NaN.
     return silver.groupBy("series_id", period.alias(period_col)).agg(
-        F.avg("value").alias("avg_value"),
+        ordered_mean("value").alias("avg_value"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.count("value").alias("n_obs"),
@@ -67,7 +68,7 @@ def annual_stats(silver: DataFrame) -> DataFrame:
     hash aggregations with fixed-width buffers.
     """
     return silver.groupBy("series_id", F.year("obs_date").alias("year")).agg(
-        F.avg("value").alias("avg_value"),
+        ordered_mean("value").alias("avg_value"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.count("value").alias("n_obs"),
@@ -84,3 +85,39 @@ def month_end_values(silver: DataFrame) -> DataFrame:
         F.max("obs_date").alias("close_date"),
         F.max_by("value", "obs_date").alias("close_value"),
     )
+
+
+# Expected results in DuckDB SQL over the landed tables, used to test the operators above.
+
+MONTHLY_STATS_SQL = f"""
+SELECT series_id, strftime(obs_date, '%Y-%m') AS month, list_sum(list_sort(list(value))) / count(value) AS avg_value,
+       min(value) AS min_value,
+       max(value) AS max_value, count(value) AS n_obs
+FROM ({SILVER_SQL}) GROUP BY ALL
+"""
+
+GOLD_SQL = f"""
+SELECT *, round((avg_value - prev_avg_value) / nullif(prev_avg_value, 0) * 100, 2) AS pct_change FROM (
+  SELECT *, lag(avg_value) OVER (PARTITION BY series_id ORDER BY month) AS prev_avg_value
+  FROM ({MONTHLY_STATS_SQL})
+)
+"""
+
+QUARTERLY_STATS_SQL = f"""
+SELECT series_id, CAST(year(obs_date) AS VARCHAR) || '-Q' || CAST(quarter(obs_date) AS VARCHAR) AS quarter,
+       avg(value) AS avg_value, min(value) AS min_value, max(value) AS max_value, count(value) AS n_obs
+FROM ({SILVER_SQL}) GROUP BY ALL
+"""
+
+ANNUAL_STATS_SQL = f"""
+SELECT series_id, CAST(year(obs_date) AS INTEGER) AS year, avg(value) AS avg_value, min(value) AS min_value,
+       max(value) AS max_value, count(value) AS n_obs, arg_min(value, obs_date) AS first_value,
+       arg_max(value, obs_date) AS last_value
+FROM ({SILVER_SQL}) GROUP BY ALL
+"""
+
+MONTH_END_VALUES_SQL = f"""
+SELECT series_id, strftime(obs_date, '%Y-%m') AS month, min(obs_date) AS open_date,
+       arg_min(value, obs_date) AS open_value, max(obs_date) AS close_date, arg_max(value, obs_date) AS close_value
+FROM ({SILVER_SQL}) GROUP BY ALL
+"""

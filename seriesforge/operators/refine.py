@@ -117,3 +117,45 @@ def rejected_points(envelopes: DataFrame) -> DataFrame:
         .otherwise("bad_value")
         .alias("reason"),
     )
+
+
+# Expected results in DuckDB SQL over the landed tables, used to test the operators above.
+
+# Every landed point, typed with the same strict date and value rules.
+POINTS_SQL = r"""
+SELECT series_id, source,
+       CASE WHEN regexp_full_match(p.date_text, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+            THEN CAST(try_strptime(p.date_text, '%d/%m/%Y') AS DATE) END AS obs_date,
+       CASE WHEN regexp_full_match(p.value_text,
+                 '\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?Infinity|NaN)\s*')
+            THEN TRY_CAST(trim(p.value_text) AS DOUBLE) END AS value,
+       run_date
+FROM (SELECT series_id, source, run_date, unnest(points) AS p FROM bronze_envelopes)
+"""
+
+VALID_POINTS_SQL = f"SELECT * FROM ({POINTS_SQL}) WHERE obs_date IS NOT NULL AND value IS NOT NULL"
+
+# Silver: one point per series and date, latest run, then largest value, then smallest source.
+SILVER_SQL = f"""
+SELECT series_id, source, obs_date, value, run_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY series_id, obs_date
+                               ORDER BY run_date DESC, value DESC, source ASC) AS rn
+  FROM ({VALID_POINTS_SQL})
+) WHERE rn = 1
+"""
+
+REJECTED_POINTS_SQL = r"""
+WITH f AS (SELECT DISTINCT ON (fetch_id) * FROM bronze_envelopes),
+p AS (SELECT fetch_id, series_id, run_date, CAST(generate_subscripts(points, 1) AS INTEGER) AS position,
+             unnest(points) AS pt FROM f),
+t AS (SELECT fetch_id, series_id, run_date, position, pt.date_text AS date_text, pt.value_text AS value_text,
+             CASE WHEN regexp_full_match(pt.date_text, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+                  THEN try_strptime(pt.date_text, '%d/%m/%Y') END IS NULL AS bad_date,
+             CASE WHEN regexp_full_match(pt.value_text,
+                       '\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?Infinity|NaN)\s*')
+                  THEN TRY_CAST(trim(pt.value_text) AS DOUBLE) END IS NULL AS bad_value
+      FROM p)
+SELECT fetch_id, series_id, run_date, position, date_text, value_text,
+       CASE WHEN bad_date AND bad_value THEN 'bad_both' WHEN bad_date THEN 'bad_date' ELSE 'bad_value' END AS reason
+FROM t WHERE bad_date OR bad_value
+"""

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from seriesforge.functions.parsing import is_finite
 from seriesforge.functions.text import signed_percent, with_decimals
-from seriesforge.operators.refine import pick_per_key
+from seriesforge.operators.monthly import GOLD_SQL
+from seriesforge.operators.refine import SILVER_SQL, pick_per_key
 
 # Display texts of the KPI cards, in the dashboard's language: the placeholder shown for a series
 # without data, and the prefix and joiner of the largest-move highlight.
@@ -204,3 +205,81 @@ def stale_series(silver: DataFrame, envelopes: DataFrame, threshold_days: int =
 def finite_changes(gold: DataFrame) -> DataFrame:
     """Gold rows whose month-over-month change is a finite number."""
     return gold.where(F.col("pct_change").isNotNull() & is_finite("pct_change"))
+
+
+# Expected results in DuckDB SQL over the landed tables, used to test the operators above.
+
+MONTHLY_HISTORY_SQL = f"""
+SELECT series_id, month, avg_value, min_value, max_value, n_obs, pct_change
+FROM ({GOLD_SQL}) ORDER BY series_id, month
+"""
+
+LATEST_VALUES_SQL = f"""
+WITH s AS ({SILVER_SQL})
+SELECT s.series_id, s.obs_date, s.value FROM s
+JOIN (SELECT series_id, max(obs_date) AS d FROM s GROUP BY series_id) u
+  ON s.series_id = u.series_id AND s.obs_date = u.d
+"""
+
+LARGEST_MOVES_SQL = f"""
+SELECT series_id, month, pct_change FROM (
+  SELECT series_id, month, pct_change,
+         row_number() OVER (PARTITION BY series_id ORDER BY abs(pct_change) DESC, month ASC) AS rn
+  FROM ({GOLD_SQL}) WHERE pct_change IS NOT NULL AND NOT isnan(pct_change)
+) WHERE rn = 1
+"""
+
+KPI_SUMMARY_SQL = f"""
+WITH l AS ({LATEST_VALUES_SQL}), m AS ({LARGEST_MOVES_SQL})
+SELECT c.series_id, c.name, c.unit, l.obs_date AS latest_date, l.value AS latest_value,
+       m.month AS move_month, m.pct_change AS move_pct,
+       CASE WHEN l.obs_date IS NOT NULL THEN c.name || ' (' || strftime(l.obs_date, '%Y-%m-%d') || ')'
+            ELSE c.name END AS label,
+       CASE WHEN l.obs_date IS NULL THEN 'sem dado'
+            WHEN c.unit IS NULL THEN printf('%.4f', l.value)
+            ELSE printf('%.4f', l.value) || ' ' || c.unit END AS value_label,
+       CASE WHEN l.obs_date IS NOT NULL AND m.pct_change IS NOT NULL
+            THEN 'Maior variação: ' || printf('%+.2f', m.pct_change) || '% em ' || m.month END AS highlight
+FROM series_catalog c LEFT JOIN l ON c.series_id = l.series_id LEFT JOIN m ON c.series_id = m.series_id
+"""
+
+SERIES_TREND_SQL = f"""
+SELECT c.name, c.unit, g.month, g.avg_value, g.pct_change
+FROM ({GOLD_SQL}) g JOIN series_catalog c ON g.series_id = c.series_id
+WHERE g.series_id = '21' ORDER BY g.month
+"""
+
+DIMENSION_COVERAGE_SQL = f"""
+WITH s AS (SELECT series_id, count(*) AS n FROM ({SILVER_SQL}) GROUP BY series_id),
+ids AS (SELECT series_id FROM series_catalog UNION SELECT series_id FROM s)
+SELECT ids.series_id, ids.series_id IN (SELECT series_id FROM series_catalog) AS listed,
+       coalesce(s.n, 0) > 0 AS has_data, coalesce(s.n, 0) AS silver_rows
+FROM ids LEFT JOIN s ON ids.series_id = s.series_id
+"""
+
+TOP_MOVERS_BY_MONTH_SQL = f"""
+SELECT month, CAST(rnk AS INTEGER) AS rank, series_id, pct_change FROM (
+  SELECT month, series_id, pct_change,
+         row_number() OVER (PARTITION BY month ORDER BY abs(pct_change) DESC, series_id ASC) AS rnk
+  FROM ({GOLD_SQL}) WHERE pct_change IS NOT NULL AND NOT isnan(pct_change)
+) WHERE rnk <= 10
+"""
+
+MONTHLY_PANEL_SQL = f"""
+WITH g AS ({GOLD_SQL})
+SELECT month,
+       max(CASE WHEN series_id = '21' THEN avg_value END) AS avg_21,
+       max(CASE WHEN series_id = '0189' THEN avg_value END) AS avg_0189,
+       max(CASE WHEN series_id = '189' THEN avg_value END) AS avg_189
+FROM g WHERE series_id IN ('21', '0189', '189') GROUP BY month ORDER BY month
+"""
+
+STALE_SERIES_SQL = f"""
+WITH s AS (SELECT series_id, max(obs_date) AS last_obs_date FROM ({SILVER_SQL}) GROUP BY series_id),
+r AS (SELECT series_id, max(run_date) AS last_run_date FROM bronze_envelopes GROUP BY series_id)
+SELECT s.series_id, s.last_obs_date,
+       CAST(date_diff('day', s.last_obs_date, (SELECT max(run_date) FROM bronze_envelopes)) AS INTEGER) AS days_stale,
+       r.last_run_date
+FROM s LEFT JOIN r ON s.series_id = r.series_id
+WHERE date_diff('day', s.last_obs_date, (SELECT max(run_date) FROM bronze_envelopes)) > 60
+"""

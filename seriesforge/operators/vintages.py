@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from seriesforge.functions.numeric import same_value
 from seriesforge.functions.parsing import is_finite
-from seriesforge.operators.monthly import build_gold
-from seriesforge.operators.refine import KEY, clean_observations, pick_per_key, refine_silver, silver_preference
+from seriesforge.operators.monthly import GOLD_SQL, build_gold
+from seriesforge.operators.refine import KEY, SILVER_SQL, VALID_POINTS_SQL, clean_observations, pick_per_key, refine_silver, silver_preference
 
 def first_release_preference() -> list:
     """Sort order whose first row is the first published point of a key."""
@@ -149,3 +149,84 @@ def source_disagreements(points: DataFrame) -> DataFrame:
         F.max("value").alias("max_value"),
     )
     return out.where((F.col("n_sources") >= 2) & (F.col("n_values") >= 2))
+
+
+# Expected results in DuckDB SQL over the landed tables, used to test the operators above.
+
+
+def _before(sql: str, day: str) -> str:
+    return sql.replace("FROM bronze_envelopes", f"FROM (SELECT * FROM bronze_envelopes WHERE run_date <= DATE '{day}')")
+
+
+AS_OF_VALUES_SQL = _before(SILVER_SQL, "2020-12-31")
+
+FIRST_RELEASE_VALUES_SQL = f"""
+SELECT series_id, obs_date, value, source, run_date AS first_run_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY series_id, obs_date ORDER BY run_date ASC, value DESC, source ASC) AS rn
+  FROM ({VALID_POINTS_SQL})
+) WHERE rn = 1
+"""
+
+REVISION_AUDIT_SQL = f"""
+WITH v AS ({VALID_POINTS_SQL}),
+c AS (SELECT series_id, obs_date, count(DISTINCT run_date) AS n_runs,
+             count(DISTINCT CASE WHEN value = 0 THEN 0.0 WHEN isnan(value) THEN 'NaN'::DOUBLE ELSE value END) AS n_values
+      FROM v GROUP BY ALL),
+f AS ({FIRST_RELEASE_VALUES_SQL}),
+s AS ({SILVER_SQL})
+SELECT c.series_id, c.obs_date, c.n_runs, c.n_values, f.first_run_date, f.value AS first_value,
+       s.run_date AS final_run_date, s.value AS final_value
+FROM c JOIN f USING (series_id, obs_date) JOIN s USING (series_id, obs_date)
+WHERE c.n_values >= 2
+"""
+
+RELEASE_REVISION_STATS_SQL = f"""
+WITH f AS ({FIRST_RELEASE_VALUES_SQL}), s AS ({SILVER_SQL}),
+j AS (SELECT s.series_id, f.value AS a, s.value AS b,
+             NOT ((isnan(f.value) AND isnan(s.value)) OR f.value = s.value) AS revised
+      FROM s JOIN f USING (series_id, obs_date))
+SELECT series_id, count(*) AS n_obs, count(*) FILTER (WHERE revised) AS n_revised,
+       avg(abs(b - a)) FILTER (WHERE revised AND isfinite(a) AND isfinite(b)) AS mean_abs_revision,
+       max(abs(b - a)) FILTER (WHERE revised AND isfinite(a) AND isfinite(b)) AS max_abs_revision
+FROM j GROUP BY series_id
+"""
+
+PUBLICATION_LAG_SQL = f"""
+WITH k AS (SELECT series_id, obs_date, date_diff('day', obs_date, min(run_date)) AS lag
+           FROM ({VALID_POINTS_SQL}) GROUP BY series_id, obs_date),
+m AS (SELECT series_id, min(lag) AS lo FROM k GROUP BY series_id)
+SELECT k.series_id, count(*) AS n_obs, CAST(min(lag) AS INTEGER) AS min_lag, CAST(max(lag) AS INTEGER) AS max_lag,
+       avg(lag) AS avg_lag, count(*) FILTER (WHERE lag > m.lo + 7) AS n_late
+FROM k JOIN m ON k.series_id = m.series_id GROUP BY k.series_id
+"""
+
+SILVER_CHANGES_BETWEEN_RUNS_SQL = f"""
+WITH a AS ({_before(SILVER_SQL, "2020-06-30")}), b AS ({_before(SILVER_SQL, "2020-12-31")})
+SELECT coalesce(a.series_id, b.series_id) AS series_id, coalesce(a.obs_date, b.obs_date) AS obs_date,
+       CASE WHEN a.series_id IS NULL THEN 'insert' WHEN b.series_id IS NULL THEN 'delete' ELSE 'update' END AS change,
+       a.value AS old_value, b.value AS new_value
+FROM a FULL JOIN b ON a.series_id = b.series_id AND a.obs_date = b.obs_date
+WHERE a.series_id IS NULL OR b.series_id IS NULL
+   OR NOT ((isnan(a.value) AND isnan(b.value)) OR a.value = b.value)
+"""
+
+GOLD_CHANGES_BETWEEN_RUNS_SQL = f"""
+WITH a AS ({_before(GOLD_SQL, "2020-06-30")}), b AS ({_before(GOLD_SQL, "2020-12-31")})
+SELECT coalesce(a.series_id, b.series_id) AS series_id, coalesce(a.month, b.month) AS month,
+       CASE WHEN a.series_id IS NULL THEN 'insert' WHEN b.series_id IS NULL THEN 'delete' ELSE 'update' END AS change,
+       a.avg_value AS old_avg, b.avg_value AS new_avg, a.pct_change AS old_pct, b.pct_change AS new_pct
+FROM a FULL JOIN b ON a.series_id = b.series_id AND a.month = b.month
+WHERE a.series_id IS NULL OR b.series_id IS NULL
+   OR NOT ((isnan(a.avg_value) AND isnan(b.avg_value)) OR a.avg_value = b.avg_value)
+   OR a.n_obs <> b.n_obs
+   OR NOT ((a.pct_change IS NULL AND b.pct_change IS NULL) OR (isnan(a.pct_change) AND isnan(b.pct_change))
+           OR coalesce(a.pct_change = b.pct_change, false))
+"""
+
+SOURCE_DISAGREEMENTS_SQL = f"""
+SELECT series_id, obs_date, run_date, count(DISTINCT source) AS n_sources,
+       count(DISTINCT CASE WHEN value = 0 THEN 0.0 ELSE value END) AS n_values, min(value) AS min_value,
+       max(value) AS max_value
+FROM ({VALID_POINTS_SQL}) GROUP BY ALL
+HAVING count(DISTINCT source) >= 2 AND count(DISTINCT CASE WHEN value = 0 THEN 0.0 ELSE value END) >= 2
+"""

@@ -7,7 +7,6 @@ an all-empty points array is still read as an array of structs.
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -147,4 +146,15 @@ MANIFEST = StructType(
     ]
 )
 
-FLAG = BooleanType()
+# Quarantined points with their raw text and the reason they failed parsing.
+REJECTED_POINTS = StructType(
+    [
+        StructField("fetch_id", LongType()),
+        StructField("series_id", StringType()),
+        StructField("run_date", DateType()),
+        StructField("position", IntegerType()),
+        StructField("date_text", StringType()),
+        StructField("value_text", StringType()),
+        StructField("reason", StringType()),
+    ]
+)
