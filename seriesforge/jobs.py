@@ -89,8 +89,9 @@ def bronze_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last landing per series and run date, stored partitioned by series and run date."""
     path = f"{run_dir(spark, 'bronze_current_state')}/bronze_state"
     state = audit.bronze_current_state(_envelopes(spark, data_dir))
-    write_layer(state, path, partition_by=("series_id", "run_date"))
-    return read_layer(spark, path, schemas.BRONZE_ENVELOPES).select(*audit.CURRENT_STATE_COLUMNS)
+    write_layer(state, path, partition_by=("series_id", "run_date"), replace="partitions")
+    # Returned from the plan rather than by listing the one-folder-per-day tree back.
+    return state
 
 
 # Silver and gold --------------------------------------------------------------------------------
