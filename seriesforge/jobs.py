@@ -172,6 +172,11 @@ def series_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.series_trend(_gold(spark, data_dir), _catalog(spark, data_dir), TREND_SERIES)
 
 
+def series_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detail table of the charted series: month, statistics and change under display headings."""
+    return reports.series_detail(_gold(spark, data_dir), TREND_SERIES)
+
+
 def dimension_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.dimension_coverage(_silver(spark, data_dir), _catalog(spark, data_dir))
 

@@ -92,6 +92,12 @@ MONTHLY = StructType(
     ]
 )
 
+# Valid typed points staged per increment of an incremental refresh.
+STAGED_POINTS = StructType(POINT_ROWS.fields + [StructField("increment", StringType())])
+
+# Landings waiting to be applied by an incremental refresh, by increment.
+PENDING_FETCHES = StructType([StructField("fetch_id", LongType()), StructField("increment", StringType())])
+
 GOLD = StructType(
     MONTHLY.fields
     + [

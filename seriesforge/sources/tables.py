@@ -21,9 +21,25 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Table ``name`` stored as ``<data_dir>/<name>.parquet``."""
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    A table stored as a few large row groups is read by as many tasks, which would leave every
+    per-point step after it on those few cores. Such a scan is redistributed round-robin; a large
+    table already yields more splits than cores and is left as it is, so this never adds a
+    shuffle where the scan is already parallel. Filters and column pruning still reach the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Table ``name`` stored as ``<data_dir>/<name>.parquet``, spread over the cores if its scan
+    would be narrower than the cluster."""
     reader = spark.read
     if name in TABLE_SCHEMAS:
         reader = reader.schema(TABLE_SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    return spread_scan(df) if spread else df
