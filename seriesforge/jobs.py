@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from seriesforge import schemas
 from seriesforge.operators import analytics, approx, audit, ingest, monthly, refine, reports, vintages
 from seriesforge.plans import daily, incremental, landing, layers
-from seriesforge.plans.workspace import run_dir
+from seriesforge.plans.workspace import materialize, run_dir
 from seriesforge.sources.layers import read_layer, write_layer
 from seriesforge.sources.tables import read_table
 
@@ -45,6 +45,10 @@ def _points(spark, data_dir) -> DataFrame:
     return refine.flatten_points(_envelopes(spark, data_dir))
 
 
+def _valid_points(spark, data_dir) -> DataFrame:
+    return refine.valid_points(_envelopes(spark, data_dir))
+
+
 def _catalog(spark, data_dir) -> DataFrame:
     return read_table(spark, data_dir, "series_catalog")
 
@@ -140,7 +144,7 @@ def month_end_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    silver = _silver(spark, data_dir)
+    silver = materialize(_silver(spark, data_dir), "gold_reconciliation")
     return audit.gold_reconciliation(silver, monthly.build_gold(silver))
 
 
@@ -160,7 +164,7 @@ def largest_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    silver = _silver(spark, data_dir)
+    silver = materialize(_silver(spark, data_dir), "kpi_summary")
     return reports.kpi_summary(
         reports.latest_values(silver),
         reports.largest_moves(monthly.build_gold(silver)),
@@ -273,11 +277,11 @@ def first_release_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vintages.revision_audit(_points(spark, data_dir))
+    return vintages.revision_audit(materialize(_valid_points(spark, data_dir), "revision_audit"))
 
 
 def release_revision_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vintages.release_revision_stats(_points(spark, data_dir))
+    return vintages.release_revision_stats(materialize(_valid_points(spark, data_dir), "release_revision_stats"))
 
 
 def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:

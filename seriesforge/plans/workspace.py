@@ -8,7 +8,7 @@ setting gets a fresh temporary folder of its own.
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -30,3 +30,16 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` below the shared folder."""
     return f"{shared_dir(spark)}/seriesforge/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and return it read back.
+
+    For an intermediate that several branches of one job consume (silver feeding both the latest
+    values and gold, say): it is computed once instead of once per branch, and the written table
+    also cuts the lineage, so a lost executor re-reads it rather than recomputing from raw data.
+    """
+    spark = df.sparkSession
+    path = f"{run_dir(spark, name)}/table"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
