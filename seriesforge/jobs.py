@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesforge import schemas
-from seriesforge.operators import analytics, approx, audit, ingest, monthly, refine, reports, vintages
+from seriesforge.operators import analytics, approx, audit, ingest, monthly, refine, reports, seasonality, vintages
 from seriesforge.plans import daily, incremental, landing, layers
 from seriesforge.plans.workspace import materialize, run_dir
 from seriesforge.sources.layers import read_layer, write_layer
@@ -253,6 +253,14 @@ def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.coverage_gaps(_gold(spark, data_dir))
 
 
+def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasonality.seasonal_adjustment(_gold(spark, data_dir))
+
+
+def changepoint_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasonality.changepoint_detection(_gold(spark, data_dir))
+
+
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_value_quantiles(_silver(spark, data_dir))
 

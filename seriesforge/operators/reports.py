@@ -186,15 +186,13 @@ def monthly_panel(gold: DataFrame, series_ids=PANEL_SERIES) -> DataFrame:
 def stale_series(silver: DataFrame, envelopes: DataFrame, threshold_days: int = 60) -> DataFrame:
     """Series whose latest observation is more than ``threshold_days`` before the latest run.
 
-    The reference date is the greatest run date in the whole landed log; it is one scalar
-    aggregate, joined back as a one-row side.
+    The reference date is the greatest run date in the whole landed log, computed as a scalar
+    subquery from the per-series last runs.
     """
     runs = envelopes.groupBy("series_id").agg(F.max("run_date").alias("last_run_date"))
-    ref = envelopes.agg(F.max("run_date").alias("ref_date"))
+    ref_date = runs.agg(F.max("last_run_date")).scalar()
     last = silver.groupBy("series_id").agg(F.max("obs_date").alias("last_obs_date"))
-    stale = last.crossJoin(F.broadcast(ref)).withColumn(
-        "days_stale", F.datediff("ref_date", "last_obs_date").cast("int")
-    )
+    stale = last.withColumn("days_stale", F.datediff(ref_date, F.col("last_obs_date")).cast("int"))
     return (
         stale.where(F.col("days_stale") > threshold_days)
         .join(runs, "series_id", "left")
