@@ -123,13 +123,13 @@ def series_trend(gold: DataFrame, catalog: DataFrame, series_id: str) -> DataFra
     )
 
 
-# Column headings of the detail table, in the dashboard's language.
+# Column headings of the dashboard's monthly detail table, in its language and column order.
 DETAIL_LABELS = {
     "month": "Mês",
     "avg_value": "Valor médio",
     "min_value": "Mínimo",
     "max_value": "Máximo",
-    "n_obs": "Observações",
+    "n_obs": "Nº observações",
     "pct_change": "Variação MoM (%)",
 }
 
