@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesforge import schemas
-from seriesforge.operators import analytics, approx, audit, ingest, monthly, refine, reports, seasonality, vintages
+from seriesforge.operators import analytics, approx, audit, ingest, modeling, monthly, refine, reports, seasonality, vintages
 from seriesforge.plans import daily, incremental, landing, layers
 from seriesforge.plans.workspace import materialize, run_dir
 from seriesforge.sources.layers import read_layer, write_layer
@@ -261,6 +261,14 @@ def changepoint_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonality.changepoint_detection(_gold(spark, data_dir))
 
 
+def series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.series_forecast(_gold(spark, data_dir))
+
+
+def series_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.series_clustering(materialize(_gold(spark, data_dir), "series_clustering"))
+
+
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_value_quantiles(_silver(spark, data_dir))
 
