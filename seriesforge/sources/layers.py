@@ -10,6 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def write_parallelism(spark: SparkSession) -> int:
+    """Number of tasks that write a partitioned table.
+
+    Given explicitly, because adaptive execution would otherwise merge a small shuffle into one
+    task, which then writes every partition folder by itself; one folder per series and run date
+    turns that into thousands of sequential file creations. The session's shuffle partition count
+    (sized for the cluster) or its core count, whichever is larger.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    try:
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:
+        cores = 1
+    return max(shuffle, cores)
+
+
 def write_layer(
     df: DataFrame,
     path: str,
@@ -24,7 +40,7 @@ def write_layer(
     """
     mode = {"table": "static", "partitions": "dynamic"}[replace]
     cols = list(partition_by)
-    out = df.repartition(*cols) if cols else df
+    out = df.repartition(write_parallelism(df.sparkSession), *cols) if cols else df
     if sort_by:
         out = out.sortWithinPartitions(*cols, *sort_by)
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", mode)
