@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from seriesforge.functions.parsing import is_finite, month_key, parse_obs_date, parse_value, quarter_key
 
+# Made-up point texts, including deliberately malformed ones.
 DATE_CASES = [
     ("29/02/2024", "2024-02-29"),
     ("31/02/2024", None),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from seriesforge import schemas
 from seriesforge.operators import monthly, refine
 
+# Generated landings are made up for the test and include deliberately malformed dates and values.
 DATE_TEXT = st.one_of(
     st.dates(min_value=dt.date(2023, 11, 1), max_value=dt.date(2024, 3, 31)).map(lambda d: d.strftime("%d/%m/%Y")),
     st.sampled_from(["31/02/2024", "2024-01-05", "", " 01/01/2024", None]),
