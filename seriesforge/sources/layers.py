@@ -32,15 +32,17 @@ def write_layer(
     partition_by=("series_id",),
     sort_by=(),
     replace: str = "table",
+    tasks: int | None = None,
 ) -> None:
     """Write ``df`` as Parquet partitioned by ``partition_by``.
 
     ``replace='table'`` replaces the whole table; ``replace='partitions'`` replaces only the
-    partitions present in ``df`` and keeps the others.
+    partitions present in ``df`` and keeps the others. ``tasks`` sets the number of writing tasks
+    (by default :func:`write_parallelism`).
     """
     mode = {"table": "static", "partitions": "dynamic"}[replace]
     cols = list(partition_by)
-    out = df.repartition(write_parallelism(df.sparkSession), *cols) if cols else df
+    out = df.repartition(tasks or write_parallelism(df.sparkSession), *cols) if cols else df
     if sort_by:
         out = out.sortWithinPartitions(*cols, *sort_by)
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", mode)
