@@ -122,5 +122,6 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     found = docs.select("doc_id", personal_data(docs["text"]).alias("found"))
     base = F.filter("found", lambda s: s["kind"].isin(*PATTERNS))
-    counts = (F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in PATTERNS)
+    kinds = F.col("found.kind")
+    counts = ((F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in PATTERNS)
     return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"))
