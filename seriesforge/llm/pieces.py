@@ -1,9 +1,9 @@
 """Encoding and decoding with a SentencePiece model of the byte-pair kind.
 
 The model's pieces, a table of fixed size, are sent to every executor. No piece joins a character to a
-following space or a line break, so a text falls into short units (spaces and the word after them) that
-can be encoded apart; each task remembers the pieces of units it has met, up to a fixed number. Inside
-a unit neighbouring pieces merge in the order of the model's scores. Characters without a piece become
+following space or a line break, nor a letter to certain marks, so a text falls into short units that can
+be encoded apart. Each worker remembers the tokens of units it has met, up to a fixed number. Inside a
+unit neighbouring pieces merge in the order of the model's scores. Characters without a piece become
 their bytes. Nothing is shuffled.
 
 Null and empty texts have no tokens and decode to an empty text.
@@ -11,7 +11,7 @@ Null and empty texts have no tokens and decode to an empty text.
 
 import os
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from seriesforge.llm.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
-REMEMBERED = 200_000
+REMEMBERED = 400_000
+LONG = 100  # characters from which a heap finds the next merge faster than a scan
 SPACE = "▁"
-_UNITS = re.compile(r" +[^ \n]*|[^ \n]+|\n")
 
 
 @dataclass
@@ -36,6 +36,8 @@ class Pieces:
     ids: dict[str, int]
     byte_ids: list[int]
     data: list[bytes]
+    units: re.Pattern
+    known: dict[str, list[int]] = field(default_factory=dict)
 
     @classmethod
     def load(cls, path: str) -> "Pieces":
@@ -52,10 +54,28 @@ class Pieces:
                 piece = piece.replace(SPACE, " ")
                 scores[piece], ids[piece] = model.get_score(i), i
                 data.append(piece.encode())
-        return cls(scores, ids, byte_ids, data)
-
-    def merge(self, unit: str) -> list[int]:
-        """Ids of one unit: the best-scored pair of neighbours merges first, the leftmost of equal ones."""
+        joined = {b for piece in ids for a, b in zip(piece, piece[1:]) if a.isalpha()}
+        marks = re.escape("".join(c for c in ".,;:!?#*$%&()<>\"'" if c not in joined))
+        words = rf" *[^\W\d_]+(?=[{marks}])|" if marks else ""
+        return cls(scores, ids, byte_ids, data, re.compile(rf"{words} *[^ \n]+| +|\n"))
+
+    def merge(self, unit: str) -> list[str]:
+        """Pieces of one unit: the best-scored pair of neighbours merges first, the leftmost of equal ones."""
+        if len(unit) > LONG:
+            return self._merge_long(unit)
+        parts, score, none = list(unit), self.scores.get, float("-inf")
+        pairs = [score(a + b, none) for a, b in zip(parts, parts[1:])]
+        while pairs and (best := max(pairs)) > none:
+            i = pairs.index(best)
+            parts[i] += parts.pop(i + 1)
+            del pairs[i]
+            if i:
+                pairs[i - 1] = score(parts[i - 1] + parts[i], none)
+            if i < len(pairs):
+                pairs[i] = score(parts[i] + parts[i + 1], none)
+        return parts
+
+    def _merge_long(self, unit: str) -> list[str]:
         scores, parts, n = self.scores, list(unit), len(unit)
         right, left = list(range(1, n + 1)), list(range(-1, n))
         pairs = [(-scores[pair], i, pair) for i, pair in enumerate(map(str.__add__, parts, parts[1:])) if pair in scores]
@@ -70,28 +90,27 @@ class Pieces:
             for a, b in ((left[i], i), (i, right[i])):
                 if a >= 0 and b < n and (pair := parts[a] + parts[b]) in scores:
                     heappush(pairs, (-scores[pair], a, pair))
-        ids = []
-        for part in parts:
-            if part in self.ids:
-                ids.append(self.ids[part])
-            elif part:
-                ids += [self.byte_ids[b] for b in part.encode("utf-8", "replace")]
-        return ids
-
-    def encode(self, text: str | None, known: dict[str, list[int]]) -> np.ndarray:
-        """Token ids of one text; ``known`` remembers units between calls."""
-        ids: list[int] = []
-        for unit in _UNITS.findall(" " + text.replace(SPACE, " ")) if text else ():
-            found = known.get(unit)
-            if found is None:
-                found = self.merge(unit)
+        return [part for part in parts if part]
+
+    def encode(self, text: str | None) -> np.ndarray:
+        """Token ids of one text."""
+        known, tokens = self.known, []
+        for unit in self.units.findall(" " + text.replace(SPACE, " ")) if text else ():
+            ids = known.get(unit)
+            if ids is None:
+                ids = []
+                for part in self.merge(unit):
+                    if part in self.ids:
+                        ids.append(self.ids[part])
+                    else:
+                        ids += [self.byte_ids[b] for b in part.encode("utf-8", "replace")]
                 if len(known) < REMEMBERED:
-                    known[unit] = found
-            ids += found
-        return np.array(ids, np.int32)
+                    known[unit] = ids
+            tokens += ids
+        return np.array(tokens, np.int32)
 
-    def decode(self, ids) -> str:
-        return b"".join(map(self.data.__getitem__, ids)).decode("utf-8", "replace")[1:]
+    def decode(self, ids: np.ndarray) -> str:
+        return b"".join(map(self.data.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
 def _shared(model: str | None):
@@ -101,11 +120,11 @@ def _shared(model: str | None):
 
 def encode(text: Column, model: str | None = None) -> Column:
     """Column of token ids; ``model`` is a file's path, by default the one in ``TOKENIZER_DIR``."""
-    pieces, known = _shared(model), {}
+    pieces = _shared(model)
 
     @F.pandas_udf("array<int>")
     def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([pieces.value.encode(t, known) for t in texts], dtype=object)
+        return pd.Series([pieces.value.encode(t) for t in texts], dtype=object)
 
     return of(text)
 
@@ -122,10 +141,16 @@ def decode(tokens: Column, model: str | None = None) -> Column:
 
 
 def token_report(docs: DataFrame, model: str | None = None) -> DataFrame:
-    """Every document's tokens and whether they decode to its text."""
-    tokens = docs.select("doc_id", "text", encode(docs["text"], model).alias("tokens"))
-    same = decode(tokens["tokens"], model) == F.coalesce("text", F.lit(""))
-    return tokens.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens", same.alias("decodes"))
+    """Every document's tokens and whether they decode to its text, in one pass over the texts."""
+    pieces = _shared(model)
+
+    @F.pandas_udf("tokens array<int>, decodes boolean")
+    def there_and_back(texts: pd.Series) -> pd.DataFrame:
+        tokens = [pieces.value.encode(t) for t in texts]
+        return pd.DataFrame({"tokens": tokens, "decodes": [pieces.value.decode(ids) == (t or "") for ids, t in zip(tokens, texts)]})
+
+    found = docs.select("doc_id", there_and_back(docs["text"]).alias("found"))
+    return found.select("doc_id", F.size("found.tokens").cast("long").alias("n_tokens"), "found.tokens", "found.decodes")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,11 +23,11 @@ def texts():
 
 
 def test_tokens_equal_the_library(model_path):
-    table, known = pieces.Pieces.load(model_path), {}
+    table = pieces.Pieces.load(model_path)
     library = sentencepiece.SentencePieceProcessor(model_file=model_path)
     for text in texts():
-        ids = table.encode(text, known).tolist()
-        assert ids == library.encode(text), repr(text[:80])
+        ids = table.encode(text)
+        assert ids.tolist() == library.encode(text), repr(text[:80])
         assert table.decode(ids) == text.replace("▁", " ")
 
 
@@ -35,5 +35,8 @@ def test_columns_round_trip(spark, model_path):
     docs = documents(spark, [None, *texts()[:50]]).selectExpr("*", "lang as tokens")
     rows = pieces.token_report(docs.drop("tokens"), model_path).orderBy("doc_id").collect()
     assert [r.decodes for r in rows] == ["▁" not in (t or "") for t in [None, *texts()[:50]]]
+    assert [r.text for r in docs.select("doc_id", pieces.decode(pieces.encode(docs["text"])).alias("text")).orderBy("doc_id").collect()] == [
+        (t or "").replace("▁", " ") for t in [None, *texts()[:50]]
+    ]
     assert rows[0].tokens == [] and rows[0].n_tokens == 0
     assert pieces.token_report(docs.limit(0), model_path).count() == 0
