@@ -17,13 +17,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from seriesforge.llm import gray_index
 from seriesforge.llm.components import connected_components
-from seriesforge.llm.tables import first_of_equal, packed, read_table, whole_groups
+from seriesforge.llm.tables import first_of_equal, packed, paired_runs, read_table, whole_groups
 from seriesforge.plans.workspace import materialize
 
 WIDTH = 3
@@ -69,22 +69,15 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS, run_rows: int = RUN_ROWS)
             for i, (low, high) in enumerate(zip(edges, edges[1:]))
         )
     )
-    group = Window.partitionBy("slice", "value")
-    spread = (
-        prints.select("print", F.inline(slices))
-        .withColumn("rank", _gray_rank(F.col("print")))
-        .withColumn("run", F.floor((F.row_number().over(group.orderBy("rank")) - 1) / run_rows))
-        .withColumn("last", F.floor((F.count("*").over(group) - 1) / run_rows))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), "last")))
-        .select("print", "rank", F.xxhash64("slice", "value", F.least("run", "other"), F.greatest("run", "other")).alias("task"))
-    )
+    ranked = prints.select("print", F.inline(slices)).withColumn("rank", _gray_rank(F.col("print")))
+    tasks = paired_runs(ranked, ["slice", "value"], "rank", run_rows).select("print", "rank", "task")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, "task"):
             u, v = gray_index.links(rows["print"].to_numpy().view(np.uint64), rows["task"].to_numpy(), max_bits)
             yield pd.DataFrame({"u": u.view(np.int64), "v": v.view(np.int64)})
 
-    return spread.repartition("task").sortWithinPartitions("task", "rank").mapInPandas(search, "u long, v long")
+    return tasks.repartition("task").sortWithinPartitions("task", "rank").mapInPandas(search, "u long, v long")
 
 
 def near_duplicates(docs: DataFrame, width: int = WIDTH, max_bits: int = MAX_BITS) -> DataFrame:

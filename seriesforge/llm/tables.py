@@ -23,6 +23,26 @@ def first_of_equal(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.withColumn("_n", F.row_number().over(order)).where("_n = 1").select("row.*")
 
 
+def small_side(df: DataFrame, rows: int = 2_000_000) -> DataFrame:
+    """Mark a narrow table for broadcasting if it has at most ``rows`` rows; a larger one is left to a shuffle join."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
+def paired_runs(rows: DataFrame, group: list[str], order: str, run_rows: int) -> DataFrame:
+    """Add ``task`` so that any two rows of a group share a task and no task has more than two runs.
+
+    A group is cut into runs of ``run_rows`` rows in the given order, and every two runs meet.
+    """
+    within = Window.partitionBy(*group)
+    return (
+        rows.withColumn("_run", F.floor((F.row_number().over(within.orderBy(order)) - 1) / run_rows))
+        .withColumn("_last", F.floor((F.count("*").over(within) - 1) / run_rows))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), "_last")))
+        .withColumn("task", F.xxhash64(*group, F.least("_run", "_other"), F.greatest("_run", "_other")))
+        .drop("_run", "_last", "_other")
+    )
+
+
 def whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
     """Rearrange batches sorted by ``key`` so that no group of equal keys is cut between two."""
     held: list[pd.DataFrame] = []
