@@ -92,21 +92,28 @@ def find_paragraphs(docs: DataFrame) -> DataFrame:
 
 
 def band_keys(found: DataFrame, bands: int) -> DataFrame:
-    """``key, paragraph`` for every band of every paragraph."""
+    """``key, paragraph`` for every band of every paragraph.
+
+    Overlapping neighbours in one text resemble each other; a key that they share is given once, so
+    that only keys shared between places remain to be searched.
+    """
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if not len(batch):
                 continue
             sets = np.stack(batch["shingles"].to_numpy()).view(np.uint32).astype(np.uint64)
+            docs, first = batch["doc_id"].to_numpy(), batch["first_word"].to_numpy()
+            overlaps = np.r_[False, (docs[1:] == docs[:-1]) & (first[1:] > first[:-1]) & (first[1:] < first[:-1] + LENGTH)]
             for band in range(bands):
                 key = np.full(len(sets), band, np.uint64)
                 for row in range(BAND_ROWS):
                     seed = np.uint64((band * BAND_ROWS + row + 1) * int(_ODD) % 2**64)
                     key = _mix(key * _ODD + _mix(sets ^ seed).min(axis=1))
-                yield pd.DataFrame({"key": key.view(np.int64), "paragraph": batch["paragraph"]})
+                new = ~(overlaps & np.r_[False, key[1:] == key[:-1]])
+                yield pd.DataFrame({"key": key[new].view(np.int64), "paragraph": batch["paragraph"].to_numpy()[new]})
 
-    return found.select("paragraph", "shingles").mapInPandas(keys, "key long, paragraph long")
+    return found.select("doc_id", "first_word", "paragraph", "shingles").mapInPandas(keys, "key long, paragraph long")
 
 
 def similar(sets: np.ndarray, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
