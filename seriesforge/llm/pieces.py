@@ -11,11 +11,13 @@ Null and empty texts have no tokens and decode to an empty text.
 
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +25,8 @@ from pyspark.sql import functions as F
 from seriesforge.llm.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
-REMEMBERED = 400_000
+REMEMBERED = 200_000
+BATCH = 200
 LONG = 100  # characters from which a heap finds the next merge faster than a scan
 SPACE = "▁"
 
@@ -141,16 +144,24 @@ def decode(tokens: Column, model: str | None = None) -> Column:
 
 
 def token_report(docs: DataFrame, model: str | None = None) -> DataFrame:
-    """Every document's tokens and whether they decode to its text, in one pass over the texts."""
-    pieces = _shared(model)
+    """Every document's tokens and whether they decode to its text, in one pass over the texts.
 
-    @F.pandas_udf("tokens array<int>, decodes boolean")
-    def there_and_back(texts: pd.Series) -> pd.DataFrame:
-        tokens = [pieces.value.encode(t) for t in texts]
-        return pd.DataFrame({"tokens": tokens, "decodes": [pieces.value.decode(ids) == (t or "") for ids, t in zip(tokens, texts)]})
+    Results leave a task in small batches, so it holds the tokens of a few hundred documents at most.
+    """
+    pieces = _shared(model)
 
-    found = docs.select("doc_id", there_and_back(docs["text"]).alias("found"))
-    return found.select("doc_id", F.size("found.tokens").cast("long").alias("n_tokens"), "found.tokens", "found.decodes")
+    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, BATCH):
+                part = whole.slice(at, BATCH)
+                texts = part["text"].to_pylist()
+                tokens = [pieces.value.encode(t) for t in texts]
+                same = [pieces.value.decode(ids) == (t or "") for ids, t in zip(tokens, texts)]
+                ends = np.cumsum([0, *map(len, tokens)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(ends, np.concatenate(tokens))
+                yield pa.record_batch([part["doc_id"], pa.array(np.diff(ends).astype(np.int64)), lists, pa.array(same)], ["doc_id", "n_tokens", "tokens", "decodes"])
+
+    return docs.select("doc_id", "text").mapInArrow(there_and_back, "doc_id long, n_tokens long, tokens array<int>, decodes boolean")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
