@@ -35,5 +35,4 @@ def ordered_mean(values) -> Column:
 
 def same_value(a, b) -> Column:
     """Null-safe equality where NaN equals NaN and -0.0 equals 0.0."""
-    x, y = _col(a), _col(b)
-    return (x.isNull() & y.isNull()) | (F.isnan(x) & F.isnan(y)) | (x == y)
+    return _col(a).eqNullSafe(_col(b))

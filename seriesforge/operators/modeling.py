@@ -76,10 +76,11 @@ def series_forecast(
         )
 
     fitted = g.groupBy("series_id").agg(F.aggregate(rows, start, step).alias("f"))
-    fit = fitted.select("series_id", "f.*").where(F.col("n") >= 3)
-    sigma = F.sqrt(F.col("sse") / F.col("n_err"))
+    fit = fitted.select("series_id", "f.*")
+    enough = F.col("n") >= 3
+    sigma = F.sqrt(F.try_divide("sse", "n_err"))
     ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
-    point = F.col("level") + F.col("horizon") * F.col("trend")
+    point = F.when(enough, F.col("level") + F.col("horizon") * F.col("trend"))
     spread = F.lit(Z_95) * sigma * F.sqrt(F.col("horizon").cast("double"))
     return ahead.select(
         "series_id",
@@ -98,27 +99,28 @@ MIN_CHANGES = 12
 SEED = 7
 
 
-def change_features(gold: DataFrame, min_changes: int = MIN_CHANGES) -> DataFrame:
+def change_features(gold: DataFrame) -> DataFrame:
     """Per-series features of the finite monthly changes: mean, standard deviation, lag-1
-    autocorrelation and share of rises, for series with at least ``min_changes`` changes."""
+    autocorrelation and share of rises."""
     g = finite_changes(gold).select("series_id", "month", "pct_change")
     g = g.withColumn("_prev", F.lag("pct_change").over(Window.partitionBy("series_id").orderBy("month")))
     var_x, var_p = F.var_pop("pct_change"), F.var_pop("_prev")
     auto = F.when((var_x > 0) & (var_p > 0), F.covar_pop("pct_change", "_prev") / F.sqrt(var_x * var_p))
-    out = g.groupBy("series_id").agg(
+    return g.groupBy("series_id").agg(
         F.count("pct_change").alias("n_months"),
         F.avg("pct_change").alias("mean_pct"),
         F.stddev_pop("pct_change").alias("sd_pct"),
         F.coalesce(auto, F.lit(0.0)).alias("autocorr"),
         F.avg((F.col("pct_change") > 0).cast("double")).alias("share_up"),
     )
-    return out.where(F.col("n_months") >= min_changes)
 
 
 def series_clustering(gold: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
     """Clusters of series with similar monthly change behaviour (k-means on standardized
-    features), with each series' features and its distance to its cluster centre."""
-    feats = change_features(gold)
+    features), with each series' features and its distance to its cluster centre. Series with fewer
+    than ``MIN_CHANGES`` changes are listed with a null cluster and distance."""
+    every = change_features(gold)
+    feats = every.where(F.col("n_months") >= MIN_CHANGES)
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="_raw").transform(feats)
     scaled = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True).fit(assembled).transform(
         assembled
@@ -132,10 +134,13 @@ def series_clustering(gold: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> D
         lambda p: (p["x"] - p["c"]) * (p["x"] - p["c"]),
     )
     out = out.withColumn("_xs", vector_to_array("_x"))
-    return out.select(
+    short = every.where(F.col("n_months") < MIN_CHANGES).select(
+        "series_id", F.lit(None).cast("int").alias("cluster"), "n_months", *FEATURES, F.lit(None).cast("double").alias("distance")
+    )
+    return short.unionByName(out.select(
         "series_id",
         F.col("cluster").cast("int").alias("cluster"),
         "n_months",
         *FEATURES,
         F.sqrt(F.aggregate(diff, F.lit(0.0), lambda a, v: a + v)).alias("distance"),
-    )
+    ))

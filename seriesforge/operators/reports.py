@@ -123,20 +123,19 @@ def series_trend(gold: DataFrame, catalog: DataFrame, series_id: str) -> DataFra
     )
 
 
-# Column headings of the dashboard's monthly detail table, in its language and column order.
-DETAIL_LABELS = {
-    "month": "Mês",
-    "avg_value": "Valor médio",
-    "min_value": "Mínimo",
-    "max_value": "Máximo",
-    "n_obs": "Nº observações",
-    "pct_change": "Variação MoM (%)",
+DETAIL_HEADINGS = {
+    "month": "Month",
+    "avg_value": "Average",
+    "min_value": "Lowest",
+    "max_value": "Highest",
+    "n_obs": "Days observed",
+    "pct_change": "Change on month before, %",
 }
 
 
 def series_detail(gold: DataFrame, series_id: str, labels: dict | None = None) -> DataFrame:
     """Monthly statistics and change of one series with display headings, by month."""
-    names = labels or DETAIL_LABELS
+    names = labels or DETAIL_HEADINGS
     g = gold.where(F.col("series_id") == F.lit(series_id)).orderBy("month")
     return g.select(*[F.col(c).alias(n) for c, n in names.items()])
 
@@ -212,23 +211,13 @@ SELECT series_id, month, avg_value, min_value, max_value, n_obs, pct_change
 FROM ({GOLD_SQL}) ORDER BY series_id, month
 """
 
-LATEST_VALUES_SQL = f"""
-WITH s AS ({SILVER_SQL})
-SELECT s.series_id, s.obs_date, s.value FROM s
-JOIN (SELECT series_id, max(obs_date) AS d FROM s GROUP BY series_id) u
-  ON s.series_id = u.series_id AND s.obs_date = u.d
-"""
-
-LARGEST_MOVES_SQL = f"""
-SELECT series_id, month, pct_change FROM (
-  SELECT series_id, month, pct_change,
-         row_number() OVER (PARTITION BY series_id ORDER BY abs(pct_change) DESC, month ASC) AS rn
-  FROM ({GOLD_SQL}) WHERE pct_change IS NOT NULL AND NOT isnan(pct_change)
-) WHERE rn = 1
-"""
-
 KPI_SUMMARY_SQL = f"""
-WITH l AS ({LATEST_VALUES_SQL}), m AS ({LARGEST_MOVES_SQL})
+WITH l AS (
+  SELECT series_id, max(obs_date) AS obs_date, arg_max(value, obs_date) AS value FROM ({SILVER_SQL}) GROUP BY series_id
+), m AS (
+  SELECT series_id, unnest(first({{'month': month, 'pct_change': pct_change}} ORDER BY abs(pct_change) DESC, month))
+  FROM ({GOLD_SQL}) WHERE pct_change = pct_change AND NOT isnan(pct_change) GROUP BY series_id
+)
 SELECT c.series_id, c.name, c.unit, l.obs_date AS latest_date, l.value AS latest_value,
        m.month AS move_month, m.pct_change AS move_pct,
        CASE WHEN l.obs_date IS NOT NULL THEN c.name || ' (' || strftime(l.obs_date, '%Y-%m-%d') || ')'

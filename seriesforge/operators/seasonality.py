@@ -94,6 +94,9 @@ def changepoint_detection(
         .withColumn("mean_after", F.avg("avg_value").over(after))
         .withColumn("sd_before", F.stddev_pop("avg_value").over(before))
         .withColumn("sd_after", F.stddev_pop("avg_value").over(after))
+        .withColumn("_move", F.abs(F.col("avg_value") - F.lag("avg_value").over(w)))
+        .withColumn("_moves_before", F.percentile("_move", F.lit(0.5)).over(before))
+        .withColumn("_moves_after", F.percentile("_move", F.lit(0.5)).over(after))
         .where((F.col("_nb") == span) & (F.col("_na") == span))
     )
     pooled = F.sqrt((F.col("sd_before") ** 2 + F.col("sd_after") ** 2) / 2)
@@ -101,7 +104,9 @@ def changepoint_detection(
     level = F.when(pooled > 0, jump / pooled).when(jump > 0, F.lit(float("inf"))).otherwise(F.lit(0.0))
     sd_lo = F.least("sd_before", "sd_after")
     sd_hi = F.greatest("sd_before", "sd_after")
-    vol = F.when(sd_lo > 0, sd_hi / sd_lo).when(sd_hi > 0, F.lit(float("inf"))).otherwise(F.lit(1.0))
+    # One step in the level widens the values of a window but not the typical size of its monthly moves.
+    livelier = F.greatest("_moves_before", "_moves_after") > volatility_ratio * F.least("_moves_before", "_moves_after")
+    vol = F.when(~livelier, F.lit(1.0)).when(sd_lo > 0, sd_hi / sd_lo).when(sd_hi > 0, F.lit(float("inf"))).otherwise(F.lit(1.0))
     g = g.withColumn("_level", level).withColumn("_vol", vol)
     near = w.rowsBetween(-span, span)
     g = g.withColumn("_level_peak", F.max("_level").over(near)).withColumn("_vol_peak", F.max("_vol").over(near))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+from collections import Counter
 
 import duckdb
 
@@ -66,9 +67,8 @@ def mismatches(actual, expected, rel=1e-9, abs_tol=1e-9, limit=5):
     e = sorted((tuple(_norm(v) for v in r) for r in expected), key=_key)
     missing, unexpected = [], []
     if len(a) != len(e):
-        ak = {_key(r) for r in a}
-        ek = {_key(r) for r in e}
-        return [r for r in e if _key(r) not in ak][:limit], [r for r in a if _key(r) not in ek][:limit]
+        ak, ek = Counter(map(_key, a)), Counter(map(_key, e))
+        return list((ek - ak).elements())[:limit], list((ak - ek).elements())[:limit]
     for x, y in zip(a, e):
         if not _close(x, y, rel, abs_tol):
             unexpected.append(x)

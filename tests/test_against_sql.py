@@ -19,8 +19,6 @@ EXPECTED_SQL = {
     "annual_stats": monthly.ANNUAL_STATS_SQL,
     "month_end_values": monthly.MONTH_END_VALUES_SQL,
     "monthly_history": reports.MONTHLY_HISTORY_SQL,
-    "latest_values": reports.LATEST_VALUES_SQL,
-    "largest_moves": reports.LARGEST_MOVES_SQL,
     "kpi_summary": reports.KPI_SUMMARY_SQL,
     "series_trend": reports.SERIES_TREND_SQL,
     "dimension_coverage": reports.DIMENSION_COVERAGE_SQL,

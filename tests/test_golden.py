@@ -89,7 +89,7 @@ def test_series_trend_and_detail(spark):
     assert trend[0].name == "Taxa 11"
     assert reports.series_trend(gold, fixtures.catalog(spark), "7").count() == 0
     detail = reports.series_detail(gold, "11")
-    assert detail.columns[0] == "Mês" and detail.count() == 3
+    assert detail.columns[0] == "Month" and detail.count() == 3
 
 
 def test_dimension_coverage(spark):

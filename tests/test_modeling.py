@@ -32,6 +32,9 @@ def _holt(values, alpha=0.5, beta=0.3):
 def test_forecast_follows_holt_recursion(spark):
     values = [10.0, 11.0, 11.5, 13.0, 12.5, 14.0, 15.5, 15.0]
     out = sorted(series_forecast(_gold(spark, {"s": values, "tiny": [1.0, 2.0]})).collect(), key=lambda r: r.horizon)
+    short = [r for r in out if r.series_id == "tiny"]
+    assert len(short) == 3 and all(r.forecast is r.lower is r.upper is None and r.n_months == 2 for r in short)
+    out = [r for r in out if r.series_id == "s"]
     assert [(r.series_id, r.month) for r in out] == [("s", "2020-09"), ("s", "2020-10"), ("s", "2020-11")]
     level, trend, sigma = _holt(values)
     for r in out:
@@ -44,7 +47,8 @@ def test_clustering_separates_calm_and_wild_series(spark):
     # Same alternating shape in every series; the calm ones move by tenths, the wild ones by tens.
     calm = {f"calm{i}": [100.0 + (0.1 + 0.01 * i) * (-1) ** j for j in range(30)] for i in range(4)}
     wild = {f"wild{i}": [100.0 + (30.0 + i) * (-1) ** j for j in range(30)] for i in range(4)}
-    out = {r.series_id: r.cluster for r in series_clustering(_gold(spark, {**calm, **wild}), k=2).collect()}
+    out = {r.series_id: r.cluster for r in series_clustering(_gold(spark, {**calm, **wild, "short": [1.0, 2.0, 3.0]}), k=2).collect()}
+    assert out.pop("short") is None
     assert len(out) == 8
     assert len({out[s] for s in calm}) == 1 and len({out[s] for s in wild}) == 1
     assert out["calm0"] != out["wild0"]
