@@ -45,10 +45,6 @@ def _points(spark, data_dir) -> DataFrame:
     return refine.flatten_points(_envelopes(spark, data_dir))
 
 
-def _valid_points(spark, data_dir) -> DataFrame:
-    return refine.valid_points(_envelopes(spark, data_dir))
-
-
 def _catalog(spark, data_dir) -> DataFrame:
     return read_table(spark, data_dir, "series_catalog")
 
@@ -65,7 +61,7 @@ def rejected_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points whose date or value does not parse, written to the quarantine next to silver."""
     root = run_dir(spark, "rejected_points")
     path = layers.layer_paths(root)["quarantine"]
-    write_layer(refine.rejected_points(_envelopes(spark, data_dir)), path)
+    write_layer(refine.rejected_points(_envelopes(spark, data_dir)), path, partition_by=())
     return read_layer(spark, path, schemas.REJECTED_POINTS)
 
 
@@ -92,9 +88,9 @@ def missing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last landing per series and run date, stored partitioned by series and run date."""
     path = f"{run_dir(spark, 'bronze_current_state')}/bronze_state"
-    state = audit.bronze_current_state(_envelopes(spark, data_dir))
+    state = materialize(audit.bronze_current_state(_envelopes(spark, data_dir)), "bronze_current_state")
     write_layer(state, path, partition_by=("series_id", "run_date"), replace="partitions")
-    # Returned from the plan rather than by listing the one-folder-per-day tree back.
+    # Returned from the first copy rather than by listing the one-folder-per-day tree back.
     return state
 
 
@@ -293,11 +289,11 @@ def first_release_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vintages.revision_audit(materialize(_valid_points(spark, data_dir), "revision_audit"))
+    return vintages.revision_audit(_points(spark, data_dir))
 
 
 def release_revision_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vintages.release_revision_stats(materialize(_valid_points(spark, data_dir), "release_revision_stats"))
+    return vintages.release_revision_stats(_points(spark, data_dir))
 
 
 def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:

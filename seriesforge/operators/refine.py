@@ -99,10 +99,9 @@ def rejected_points(envelopes: DataFrame) -> DataFrame:
 
     Repeated rows of one fetch count once. ``position`` is the 1-based index of the point in its
     envelope, and ``reason`` is ``bad_date``, ``bad_value`` or ``bad_both``. NaN and Infinity are
-    valid values and are not rejected.
+    valid values and are not rejected. Only rejected points are shuffled to find the repeats.
     """
-    fetches = envelopes.dropDuplicates(["fetch_id"])
-    pts = explode_points(fetches, "fetch_id", "series_id", "run_date", position=True)
+    pts = explode_points(envelopes, "fetch_id", "series_id", "run_date", position=True)
     bad_date = parse_obs_date("date_text").isNull()
     bad_value = parse_value("value_text").isNull()
     return pts.where(bad_date | bad_value).select(
@@ -116,7 +115,7 @@ def rejected_points(envelopes: DataFrame) -> DataFrame:
         .when(bad_date, "bad_date")
         .otherwise("bad_value")
         .alias("reason"),
-    )
+    ).dropDuplicates(["fetch_id", "position"])
 
 
 # Expected results in DuckDB SQL over the landed tables, used to test the operators above.

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from seriesforge.functions.numeric import same_value
 from seriesforge.functions.parsing import is_finite
 from seriesforge.operators.monthly import GOLD_SQL, build_gold
-from seriesforge.operators.refine import KEY, SILVER_SQL, VALID_POINTS_SQL, clean_observations, pick_per_key, refine_silver, silver_preference
+from seriesforge.operators.refine import KEY, SILVER_SQL, VALID_POINTS_SQL, pick_per_key, refine_silver
+
 
 def first_release_preference() -> list:
     """Sort order whose first row is the first published point of a key."""
@@ -46,33 +47,46 @@ def first_release_values(points: DataFrame) -> DataFrame:
     return first.select("series_id", "obs_date", "value", "source", F.col("run_date").alias("first_run_date"))
 
 
-def revision_audit(points: DataFrame) -> DataFrame:
-    """Observations whose landed value changed across runs, with first and final values."""
+def _landed_values(points: DataFrame, *measures) -> DataFrame:
+    """One row per observation and distinct landed value, with the first and last run carrying it.
+
+    An unrevised observation, landed again by every run of its window, shrinks to one row before the
+    shuffle. NaN is one value and -0.0 equals 0.0, as in any grouping.
+    """
     valid = points.where(F.col("obs_date").isNotNull() & F.col("value").isNotNull())
-    counts = (
-        valid.groupBy(*KEY)
-        .agg(
-            F.countDistinct("run_date").alias("n_runs"),
-            F.countDistinct(_normalized("value")).alias("n_values"),
-        )
-        .where(F.col("n_values") >= 2)
-    )
-    first = pick_per_key(valid, KEY, first_release_preference()).select(
-        *KEY, F.col("run_date").alias("first_run_date"), F.col("value").alias("first_value")
-    )
-    final = pick_per_key(valid, KEY, silver_preference()).select(
-        *KEY, F.col("run_date").alias("final_run_date"), F.col("value").alias("final_value")
-    )
-    return counts.join(first, KEY).join(final, KEY).select(
-        *KEY, "n_runs", "n_values", "first_run_date", "first_value", "final_run_date", "final_value"
+    return valid.groupBy(*KEY, "value").agg(F.min("run_date").alias("_from"), F.max("run_date").alias("_to"), *measures)
+
+
+def _first_and_final() -> list:
+    """Over an observation's landed values: run date and value of the first and of the final release."""
+    first = F.max(F.struct((-F.unix_date("_from")).alias("day"), F.col("_from").alias("run_date"), F.col("value").alias("value")))
+    final = F.max(F.struct(F.col("_to").alias("run_date"), F.col("value").alias("value")))
+    return [first.alias("_first"), final.alias("_final")]
+
+
+def revision_audit(points: DataFrame) -> DataFrame:
+    """Observations whose landed value changed across runs, with first and final values.
+
+    The runs of one observation are gathered as a set of calendar dates to be counted.
+    """
+    runs = F.size(F.array_distinct(F.flatten(F.collect_list("_runs")))).cast("long")
+    seen = _landed_values(points, F.collect_set("run_date").alias("_runs")).groupBy(*KEY)
+    audited = seen.agg(runs.alias("n_runs"), F.count(F.lit(1)).alias("n_values"), *_first_and_final())
+    return audited.where("n_values >= 2").select(
+        *KEY,
+        "n_runs",
+        "n_values",
+        F.col("_first.run_date").alias("first_run_date"),
+        F.col("_first.value").alias("first_value"),
+        F.col("_final.run_date").alias("final_run_date"),
+        F.col("_final.value").alias("final_value"),
     )
 
 
 def release_revision_stats(points: DataFrame) -> DataFrame:
     """Per series, how many first-published values were later revised and by how much."""
-    first = first_release_values(points).select(*KEY, F.col("value").alias("_first"))
-    final = clean_observations(points).select(*KEY, F.col("value").alias("_final"))
-    both = final.join(first, KEY)
+    both = _landed_values(points).groupBy(*KEY).agg(*_first_and_final())
+    both = both.select("series_id", F.col("_first.value").alias("_first"), F.col("_final.value").alias("_final"))
     revised = ~same_value("_first", "_final")
     size = F.when(revised & is_finite("_first") & is_finite("_final"), F.abs(F.col("_final") - F.col("_first")))
     return both.groupBy("series_id").agg(
