@@ -7,6 +7,7 @@ an all-empty points array is still read as an array of structs.
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -95,6 +96,27 @@ MONTHLY = StructType(
 # Valid typed points staged per increment of an incremental refresh.
 STAGED_POINTS = StructType(POINT_ROWS.fields + [StructField("increment", StringType())])
 
+# Decisions of the continuous landing, one row per answer.
+LANDING_LOG = StructType(
+    [
+        StructField("series_id", StringType()),
+        StructField("run_date", DateType()),
+        StructField("requested_at", TimestampType()),
+        StructField("response_id", LongType()),
+        StructField("usable", BooleanType()),
+        StructField("n_points", LongType()),
+        StructField("batch_id", LongType()),
+    ]
+)
+
+# Fetches that an incremental refresh has applied.
+LEDGER = StructType(
+    [StructField("fetch_id", LongType()), StructField("increment", StringType()), StructField("applied_at", TimestampType())]
+)
+
+# Staged merges of an incremental refresh: one row before the layers are overwritten, one after.
+MERGE_JOURNAL = StructType([StructField("staged_path", StringType()), StructField("finished", BooleanType())])
+
 # Landings waiting to be applied by an incremental refresh, by increment.
 PENDING_FETCHES = StructType([StructField("fetch_id", LongType()), StructField("increment", StringType())])
 

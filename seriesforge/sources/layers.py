@@ -6,6 +6,7 @@ series folder gets one file per writing task instead of one per input partition.
 the declared schema, which keeps the series folder values as text.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -33,16 +34,18 @@ def write_layer(
     sort_by=(),
     replace: str = "table",
     tasks: int | None = None,
+    spread_by=(),
 ) -> None:
     """Write ``df`` as Parquet partitioned by ``partition_by``.
 
     ``replace='table'`` replaces the whole table; ``replace='partitions'`` replaces only the
     partitions present in ``df`` and keeps the others. ``tasks`` sets the number of writing tasks
-    (by default :func:`write_parallelism`).
+    (by default :func:`write_parallelism`). ``spread_by`` names further columns over which the rows of
+    one partition are dealt to several tasks, for partitions that may be large.
     """
     mode = {"table": "static", "partitions": "dynamic"}[replace]
     cols = list(partition_by)
-    out = df.repartition(tasks or write_parallelism(df.sparkSession), *cols) if cols else df
+    out = df.repartition(tasks or write_parallelism(df.sparkSession), *cols, *spread_by) if cols else df
     if sort_by:
         out = out.sortWithinPartitions(*cols, *sort_by)
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", mode)
@@ -55,3 +58,13 @@ def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A stored layer with its declared schema (partition columns included), columns in schema
     order."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def read_layer_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stored layer, or no rows if nothing was stored at ``path`` yet. Other errors are raised."""
+    try:
+        return read_layer(spark, path, schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -7,28 +7,22 @@ response_id) than anything logged by earlier batches, so an unusable or older an
 replaces a landed envelope. The manifest is derived from the log.
 """
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesforge import schemas
 from seriesforge.operators.ingest import classify_body, latest_request
 from seriesforge.operators.refine import pick_per_key
 from seriesforge.plans.landing import DEFAULT_SOURCE
 from seriesforge.sources.bronze_store import bronze_path, write_envelopes
+from seriesforge.sources.layers import read_layer_or_empty
 from seriesforge.streaming.sources import response_stream, run_to_end
 
-LOG_SCHEMA = (
-    "series_id string, run_date date, requested_at timestamp, response_id bigint, usable boolean, "
-    "n_points bigint, batch_id bigint"
-)
 PAIR = ["series_id", "run_date"]
 
 
 def _log(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], LOG_SCHEMA)
+    return read_layer_or_empty(spark, path, schemas.LANDING_LOG)
 
 
 def land_batch(batch: DataFrame, batch_id: int, bronze_root: str, log_path: str, source: str) -> None:
