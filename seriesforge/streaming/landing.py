@@ -16,7 +16,7 @@ from seriesforge.operators.refine import pick_per_key
 from seriesforge.plans.landing import DEFAULT_SOURCE
 from seriesforge.sources.bronze_store import bronze_path, write_envelopes
 from seriesforge.sources.layers import read_layer_or_empty
-from seriesforge.streaming.sources import response_stream, run_to_end
+from seriesforge.streaming.sources import BATCH_BYTES, response_stream, run_to_end
 
 PAIR = ["series_id", "run_date"]
 
@@ -75,7 +75,7 @@ def manifest_from_log(log: DataFrame) -> DataFrame:
 
 
 def stream_response_ingest(
-    spark: SparkSession, source_folder: str, root: str, files_per_batch: int = 1, source: str = DEFAULT_SOURCE
+    spark: SparkSession, source_folder: str, root: str, batch_bytes: int = BATCH_BYTES, source: str = DEFAULT_SOURCE
 ) -> DataFrame:
     """Land answers arriving in ``source_folder`` under ``root/bronze``; return the manifest once
     everything available has been processed."""
@@ -85,6 +85,6 @@ def stream_response_ingest(
     def land(batch: DataFrame, batch_id: int) -> None:
         land_batch(batch, batch_id, bronze_root, log_path, source)
 
-    stream = response_stream(spark, source_folder, files_per_batch)
+    stream = response_stream(spark, source_folder, batch_bytes)
     run_to_end(stream.writeStream.foreachBatch(land), f"{base}/_checkpoints/landing")
     return manifest_from_log(_log(spark, log_path))
