@@ -25,12 +25,13 @@ def ordered_mean(values) -> Column:
     values can give means that differ in the last bits between runs or between two inputs. Summing
     the sorted values makes the mean a function of the set alone, which keeps rebuilt layers
     identical and lets two vintages of a month be compared exactly. Meant for bounded groups such
-    as one series' days in a month or year. NaN (sorted last) and infinities propagate as usual.
+    as one series' days in a month or year. NaN (sorted last) and infinities propagate as usual;
+    nulls are left out, and a group without values gives null.
     """
     v = _col(values)
     sorted_values = F.array_sort(F.collect_list(v))
     total = F.aggregate(sorted_values, F.lit(0.0), lambda acc, x: acc + x)
-    return total / F.size(sorted_values)
+    return F.try_divide(total, F.size(sorted_values))
 
 
 def same_value(a, b) -> Column:

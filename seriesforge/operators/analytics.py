@@ -209,34 +209,32 @@ def daily_filled_series(silver: DataFrame) -> DataFrame:
     )
 
 
-def lower_median_by(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    """Lower median of ``value`` per ``key``: with n values sorted ascending, the one at position
-    ceil(n/2). Computed with a sorted window (which spills) rather than an in-memory collection."""
-    w = Window.partitionBy(key).orderBy(value)
-    ranked = df.select(key, value).withColumn("_r", F.row_number().over(w)).withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy(key))
+def monthly_breadth(gold: DataFrame) -> DataFrame:
+    """How many series rose, fell or stayed flat each month, with the lower median change.
+
+    Series are counted by month and change first, so a month's window holds its different changes
+    (of two decimals) rather than all its series.
+    """
+    change, n = F.col("pct_change"), F.col("n")
+    month = Window.partitionBy("month")
+    counted = (
+        finite_changes(gold)
+        .groupBy("month", "pct_change")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("_upto", F.sum("n").over(month.orderBy("pct_change")))
+        .withColumn("_all", F.sum("n").over(month))
     )
-    return ranked.where(F.col("_r") == F.ceil(F.col("_n") / 2)).select(key, F.col(value).alias(name))
 
+    def series_where(condition):
+        return F.sum(F.when(condition, n).otherwise(0))
 
-def monthly_breadth(gold: DataFrame) -> DataFrame:
-    """How many series rose, fell or stayed flat each month, with the lower median change."""
-    g = finite_changes(gold)
-    counts = g.groupBy("month").agg(
-        F.count(F.lit(1)).alias("n_series"),
-        F.count(F.when(F.col("pct_change") > 0, 1)).alias("n_up"),
-        F.count(F.when(F.col("pct_change") < 0, 1)).alias("n_down"),
-        F.count(F.when(F.col("pct_change") == 0, 1)).alias("n_flat"),
-    )
-    median = lower_median_by(g, "month", "pct_change", "median_pct")
-    return counts.join(median, "month").select(
-        "month",
-        "n_series",
-        "n_up",
-        "n_down",
-        "n_flat",
-        (F.col("n_up") / F.col("n_series")).alias("share_up"),
-        "median_pct",
+    return counted.groupBy("month").agg(
+        F.sum("n").alias("n_series"),
+        series_where(change > 0).alias("n_up"),
+        series_where(change < 0).alias("n_down"),
+        series_where(change == 0).alias("n_flat"),
+        (series_where(change > 0) / F.sum("n")).alias("share_up"),
+        F.min(F.when(2 * F.col("_upto") >= F.col("_all"), change)).alias("median_pct"),
     )
 
 

@@ -10,10 +10,20 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesforge.functions.numeric import same_value
-from seriesforge.functions.parsing import is_finite
-from seriesforge.operators.monthly import GOLD_SQL, build_gold
-from seriesforge.operators.refine import KEY, SILVER_SQL, VALID_POINTS_SQL, pick_per_key, refine_silver
+from seriesforge.functions.numeric import ordered_mean, percent_change, same_value
+from seriesforge.functions.parsing import is_finite, month_key
+from seriesforge.operators.monthly import GOLD_SQL
+from seriesforge.operators.refine import (
+    KEY,
+    SILVER_SQL,
+    VALID_POINTS_SQL,
+    flatten_points,
+    pick_per_key,
+    refine_silver,
+    silver_preference,
+)
+
+ROUNDING = 1e-9  # of a month's largest value: how far two sums of the same values may be apart
 
 
 def first_release_preference() -> list:
@@ -113,44 +123,68 @@ def publication_lag(points: DataFrame, late_days: int = 7) -> DataFrame:
     )
 
 
-def _change_log(old: DataFrame, new: DataFrame, key, differs) -> DataFrame:
-    joined = old.join(new, key, "full")
-    only_new = F.col("_in_old").isNull()
-    only_old = F.col("_in_new").isNull()
-    change = F.when(only_new, "insert").when(only_old, "delete").otherwise("update")
-    return joined.where(only_new | only_old | differs).withColumn("change", change)
+def _known_at(envelopes: DataFrame, a, b) -> DataFrame:
+    """Every observation known by run date ``b``, with its silver value then and at the earlier ``a``.
+
+    ``old_value`` is null for observations not yet known at ``a``. The runs up to ``a`` and those after
+    it give one pick each, so the landings are read once and a map task sends at most two points of an
+    observation on.
+    """
+    points = flatten_points(envelopes.where(F.col("run_date") <= _date(b)))
+    valid = points.where(F.col("obs_date").isNotNull() & F.col("value").isNotNull())
+    picks = pick_per_key(valid.withColumn("_late", F.col("run_date") > _date(a)), [*KEY, "_late"], silver_preference())
+    values = picks.groupBy(*KEY).agg(
+        F.max(F.when(~F.col("_late"), F.col("value"))).alias("old_value"), F.max(F.when(F.col("_late"), F.col("value"))).alias("_revised")
+    )
+    return values.select(*KEY, "old_value", F.coalesce("_revised", "old_value").alias("new_value"))
 
 
 def silver_changes_between_runs(envelopes: DataFrame, a, b) -> DataFrame:
-    """Observations inserted, revised or removed between silver as of run date ``a`` and ``b``.
+    """Observations inserted or revised between silver as of run date ``a`` and as of the later ``b``.
 
-    A change of run date or source alone is not a change; NaN equals NaN and -0.0 equals 0.0.
+    Later runs never take an observation away. A change of run date or source alone is not a change;
+    NaN equals NaN and -0.0 equals 0.0.
     """
-    old = as_of_values(envelopes, a).select(*KEY, F.col("value").alias("old_value"), F.lit(True).alias("_in_old"))
-    new = as_of_values(envelopes, b).select(*KEY, F.col("value").alias("new_value"), F.lit(True).alias("_in_new"))
-    log = _change_log(old, new, KEY, ~same_value("old_value", "new_value"))
-    return log.select(*KEY, "change", "old_value", "new_value")
+    return _known_at(envelopes, a, b).where(~same_value("old_value", "new_value")).select(
+        *KEY, F.when(F.col("old_value").isNull(), "insert").otherwise("update").alias("change"), "old_value", "new_value"
+    )
+
+
+def _same_average(a: str, b: str, largest: str):
+    # Averages apart by no more than the rounding of a sum are the same.
+    near = is_finite(a) & is_finite(b) & (F.abs(F.col(a) - F.col(b)) <= ROUNDING * F.col(largest))
+    return same_value(a, b) | F.coalesce(near, F.lit(False))
 
 
 def gold_changes_between_runs(envelopes: DataFrame, a, b) -> DataFrame:
-    """Monthly figures that changed between gold as of run date ``a`` and ``b``."""
-    key = ["series_id", "month"]
-
-    def gold_at(d, tag):
-        g = build_gold(as_of_values(envelopes, d))
-        return g.select(
-            *key,
-            F.col("avg_value").alias(f"{tag}_avg"),
-            F.col("n_obs").alias(f"{tag}_n"),
-            F.col("pct_change").alias(f"{tag}_pct"),
-            F.lit(True).alias(f"_in_{tag}"),
-        )
+    """Monthly figures that are new or changed between gold as of run date ``a`` and as of the later ``b``.
 
-    differs = (
-        ~same_value("old_avg", "new_avg") | ~same_value("old_n", "new_n") | ~same_value("old_pct", "new_pct")
+    A month changes with its average, its number of observations or its percent change, which may
+    also move because the month before it did.
+    """
+    by_month = Window.partitionBy("series_id").orderBy("month")
+    earlier = by_month.rowsBetween(Window.unboundedPreceding, -1)
+    months = (
+        _known_at(envelopes, a, b)
+        .groupBy("series_id", month_key("obs_date").alias("month"))
+        .agg(
+            ordered_mean("old_value").alias("old_avg"),
+            ordered_mean("new_value").alias("new_avg"),
+            F.count("old_value").alias("_old_n"),
+            F.count("new_value").alias("_new_n"),
+            F.max(F.greatest(F.abs("old_value"), F.abs("new_value"))).alias("_largest"),
+        )
+        .withColumn("_old_prev", F.last("old_avg", ignorenulls=True).over(earlier))
+        .withColumn("_new_prev", F.lag("new_avg").over(by_month))
+        .withColumn("_prev_largest", F.lag("_largest").over(by_month))
+        .withColumn("old_pct", percent_change("old_avg", "_old_prev"))
+        .withColumn("new_pct", percent_change("new_avg", "_new_prev"))
+    )
+    same_avg = _same_average("old_avg", "new_avg", "_largest")
+    same_pct = same_value("old_pct", "new_pct") | (same_avg & _same_average("_old_prev", "_new_prev", "_prev_largest"))
+    return months.where(~same_avg | ~same_pct | (F.col("_old_n") != F.col("_new_n"))).select(
+        "series_id", "month", F.when(F.col("_old_n") == 0, "insert").otherwise("update").alias("change"), "old_avg", "new_avg", "old_pct", "new_pct"
     )
-    log = _change_log(gold_at(a, "old"), gold_at(b, "new"), key, differs)
-    return log.select(*key, "change", "old_avg", "new_avg", "old_pct", "new_pct")
 
 
 def source_disagreements(points: DataFrame) -> DataFrame:
@@ -225,16 +259,20 @@ WHERE a.series_id IS NULL OR b.series_id IS NULL
 """
 
 GOLD_CHANGES_BETWEEN_RUNS_SQL = f"""
-WITH a AS ({_before(GOLD_SQL, "2020-06-30")}), b AS ({_before(GOLD_SQL, "2020-12-31")})
-SELECT coalesce(a.series_id, b.series_id) AS series_id, coalesce(a.month, b.month) AS month,
-       CASE WHEN a.series_id IS NULL THEN 'insert' WHEN b.series_id IS NULL THEN 'delete' ELSE 'update' END AS change,
-       a.avg_value AS old_avg, b.avg_value AS new_avg, a.pct_change AS old_pct, b.pct_change AS new_pct
-FROM a FULL JOIN b ON a.series_id = b.series_id AND a.month = b.month
-WHERE a.series_id IS NULL OR b.series_id IS NULL
-   OR NOT ((isnan(a.avg_value) AND isnan(b.avg_value)) OR a.avg_value = b.avg_value)
-   OR a.n_obs <> b.n_obs
-   OR NOT ((a.pct_change IS NULL AND b.pct_change IS NULL) OR (isnan(a.pct_change) AND isnan(b.pct_change))
-           OR coalesce(a.pct_change = b.pct_change, false))
+WITH a AS ({_before(GOLD_SQL, "2020-06-30")}), b AS ({_before(GOLD_SQL, "2020-12-31")}),
+j AS (SELECT coalesce(a.series_id, b.series_id) AS series_id, coalesce(a.month, b.month) AS month,
+             CASE WHEN a.series_id IS NULL THEN 'insert' WHEN b.series_id IS NULL THEN 'delete' ELSE 'update' END AS change,
+             a.avg_value AS old_avg, b.avg_value AS new_avg, a.pct_change AS old_pct, b.pct_change AS new_pct,
+             a.n_obs IS DISTINCT FROM b.n_obs AS other_n,
+             a.avg_value IS NOT DISTINCT FROM b.avg_value
+               OR coalesce(isfinite(a.avg_value) AND isfinite(b.avg_value) AND abs(a.avg_value - b.avg_value)
+                           <= 1e-9 * greatest(abs(a.min_value), abs(a.max_value), abs(b.min_value), abs(b.max_value)), false) AS same_avg,
+             a.prev_avg_value IS NOT DISTINCT FROM b.prev_avg_value
+               OR coalesce(isfinite(a.prev_avg_value) AND isfinite(b.prev_avg_value)
+                           AND abs(a.prev_avg_value - b.prev_avg_value) <= 1e-9 * abs(b.prev_avg_value), false) AS same_prev
+      FROM a FULL JOIN b ON a.series_id = b.series_id AND a.month = b.month)
+SELECT series_id, month, change, old_avg, new_avg, old_pct, new_pct FROM j
+WHERE other_n OR NOT same_avg OR NOT ((same_avg AND same_prev) OR old_pct IS NOT DISTINCT FROM new_pct)
 """
 
 SOURCE_DISAGREEMENTS_SQL = f"""

@@ -105,6 +105,7 @@ LANDING_LOG = StructType(
         StructField("response_id", LongType()),
         StructField("usable", BooleanType()),
         StructField("n_points", LongType()),
+        StructField("run_month", StringType()),
         StructField("batch_id", LongType()),
     ]
 )

@@ -1,21 +1,23 @@
 """Continuous landing of API answers as bronze envelopes.
 
-Every micro-batch records its landing decisions in an append-only log (one partition per batch,
-so a replayed batch replaces its own entries and nothing else). Per series and run date, the
-batch's latest usable answer is landed only if it is newer (greater requested_at, then
-response_id) than anything logged by earlier batches, so an unusable or older answer never
-replaces a landed envelope. The manifest is derived from the log.
+Every micro-batch adds one row per series and run date to a log: its latest usable answer, or else
+an unusable one. That answer is landed only if it is newer (greater requested_at, then response_id)
+than anything logged by earlier batches, so an unusable or older answer never replaces a landed
+envelope. The log is partitioned by month of the run date, and a batch reads only the months that it
+touches, however long the history; it is also partitioned by batch, so a replayed batch replaces its
+own entries and nothing else. The manifest is derived from the log.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesforge import schemas
+from seriesforge.functions.parsing import month_key
 from seriesforge.operators.ingest import classify_body, latest_request
 from seriesforge.operators.refine import pick_per_key
 from seriesforge.plans.landing import DEFAULT_SOURCE
 from seriesforge.sources.bronze_store import bronze_path, write_envelopes
-from seriesforge.sources.layers import read_layer_or_empty
+from seriesforge.sources.layers import read_layer_or_empty, write_layer
 from seriesforge.streaming.sources import BATCH_BYTES, response_stream, run_to_end
 
 PAIR = ["series_id", "run_date"]
@@ -34,15 +36,16 @@ def land_batch(batch: DataFrame, batch_id: int, bronze_root: str, log_path: str,
         "requested_at",
         "response_id",
         "body",
-        ((F.col("http_status") == 200) & (kind == "array")).alias("usable"),
+        F.coalesce((F.col("http_status") == 200) & (kind == "array"), F.lit(False)).alias("usable"),
         n.alias("n_points"),
     )
-    best_new = pick_per_key(answers.where("usable"), PAIR, latest_request())
-    earlier = _log(spark, log_path).where((F.col("batch_id") != batch_id) & F.col("usable"))
-    best_old = pick_per_key(earlier.join(best_new.select(*PAIR), PAIR, "left_semi"), PAIR, latest_request()).select(
+    best = pick_per_key(answers, PAIR, [F.desc("usable"), *latest_request()])
+    first, last = batch.agg(F.min(month_key("run_date")), F.max(month_key("run_date"))).first()
+    earlier = _log(spark, log_path).where(F.col("run_month").between(first, last) & (F.col("batch_id") != batch_id) & F.col("usable"))
+    best_old = pick_per_key(earlier, PAIR, latest_request()).select(
         *PAIR, F.col("requested_at").alias("_old_at"), F.col("response_id").alias("_old_id")
     )
-    newer = best_new.join(best_old, PAIR, "left").where(
+    newer = best.where("usable").join(best_old, PAIR, "left").where(
         F.col("_old_at").isNull()
         | (F.col("requested_at") > F.col("_old_at"))
         | ((F.col("requested_at") == F.col("_old_at")) & (F.col("response_id") > F.col("_old_id")))
@@ -51,13 +54,8 @@ def land_batch(batch: DataFrame, batch_id: int, bronze_root: str, log_path: str,
         newer.select(*PAIR, F.lit(source).alias("source"), "n_points", F.col("body").alias("points_json")),
         bronze_root,
     )
-    entries = answers.drop("body").withColumn("batch_id", F.lit(batch_id).cast("long"))
-    (
-        entries.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(log_path)
-    )
+    entries = best.drop("body").withColumn("run_month", month_key("run_date")).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    write_layer(entries, log_path, partition_by=("run_month", "batch_id"), replace="partitions", tasks=spark.sparkContext.defaultParallelism)
 
 
 def manifest_from_log(log: DataFrame) -> DataFrame:

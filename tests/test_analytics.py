@@ -72,3 +72,10 @@ def test_approx_distinct_dates_within_five_percent(spark, data_dir):
         e = exact[r.series_id]
         assert abs(r.approx_dates - e) <= max(1, 0.05 * e)
         assert r.n_valid_points == valid[r.series_id]
+
+
+def test_breadth_takes_the_lower_median_over_series(spark):
+    changes = {"a": -1.5, "b": 0.0, "c": -0.0, "d": 2.0, "e": 2.0, "f": 2.0, "g": float("nan"), "h": None}
+    gold = spark.createDataFrame([(s, "2024-02", c) for s, c in changes.items()] + [("a", "2024-03", 4.0)], "series_id string, month string, pct_change double")
+    found = {r.month: tuple(r)[1:] for r in analytics.monthly_breadth(gold).collect()}
+    assert found == {"2024-02": (6, 3, 1, 2, 0.5, 0.0), "2024-03": (1, 1, 0, 0, 1.0, 4.0)}

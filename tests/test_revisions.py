@@ -52,3 +52,26 @@ def test_contents_of_fetches_are_compared_in_order(spark):
     found = {r.series_id: r for r in audit.duplicate_fetches(_landings(spark, rows + rows[:1] + [(99, "once", run, [a])])).collect()}
     assert {k: r.contents_differ for k, r in found.items()} == {"same": False, "order": True, "field": True, "null": True, "nulls": False}
     assert found["same"].n_fetches == 2 and found["same"].n_repeat_rows == 1
+
+
+def test_changes_between_two_run_dates(spark):
+    jan, feb, mar = "01/01/2024", "01/02/2024", "01/03/2024"
+    env = _landings(
+        spark,
+        [
+            (1, "7", D(2024, 3, 2), [(jan, "10"), (feb, "20"), (mar, "30")]),
+            (2, "7", D(2024, 3, 3), [(jan, "8"), (feb, "20.000000001")]),
+            (3, "8", D(2024, 3, 2), [(jan, "NaN"), (feb, "-0.0")]),
+            (4, "8", D(2024, 3, 3), [(jan, "NaN"), (feb, "0"), (mar, "1")]),
+            (5, "9", D(2024, 3, 4), [(jan, "1")]),
+        ],
+    )
+    silver = {(r.series_id, r.obs_date.month): (r.change, r.old_value, r.new_value) for r in vintages.silver_changes_between_runs(env, D(2024, 3, 2), D(2024, 3, 3)).collect()}
+    assert silver == {("7", 1): ("update", 10.0, 8.0), ("7", 2): ("update", 20.0, 20.000000001), ("8", 3): ("insert", None, 1.0)}
+    gold = {(r.series_id, r.month): tuple(r)[2:] for r in vintages.gold_changes_between_runs(env, D(2024, 3, 2), D(2024, 3, 3)).collect()}
+    # February's average moves by less than rounding, but its change from January does not; March stays.
+    assert gold == {
+        ("7", "2024-01"): ("update", 10.0, 8.0, None, None),
+        ("7", "2024-02"): ("update", 20.0, 20.000000001, 100.0, 150.0),
+        ("8", "2024-03"): ("insert", None, 1.0, None, None),
+    }
