@@ -53,6 +53,20 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
 
 
+def _thinned(first: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """Leave out most of the equal paragraphs inside a run of one repeated word.
+
+    Their starts follow each other; the first, the last and one in every 15 are enough for any shared
+    50 words to hold one.
+    """
+    per = LENGTH - SHINGLE + 1
+    run = np.cumsum(np.r_[True, shingles[1:] != shingles[:-1]])
+    inside = run[first] == run[first + per - 1]
+    goes_on = inside[1:] & inside[:-1] & (np.diff(first) == 1)
+    between = np.r_[False, goes_on] & np.r_[goes_on, False]
+    return first[~between | (first % (per - 1) == 0)]
+
+
 def paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First words, identities and shingle hashes of one text's paragraphs."""
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
@@ -68,7 +82,7 @@ def paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     starts = shingles[: len(words) - LENGTH + 1]
     window = np.lib.stride_tricks.sliding_window_view(starts, min(SPREAD, len(starts)))
     first = np.unique(window.argmin(axis=1) + np.arange(len(window)))
-    first = first[(first == 0) | (shingles[first] != shingles[first - 1])]  # a run of one word begins one paragraph
+    first = _thinned(first, shingles)
     sets = shingles[first[:, None] + np.arange(per)]
     identity = sets[:, 0]
     for k in range(1, per):
@@ -156,11 +170,28 @@ def links(found: DataFrame, similarity: float = SIMILARITY, run_rows: int = RUN_
     return tasks.repartition("task").sortWithinPartitions("task", "paragraph").mapInPandas(compare, "u long, v long")
 
 
+def places(found: DataFrame) -> DataFrame:
+    """``component_id, doc_id, first_word, n_words`` for every stretch of a text that its paragraphs of one component cover.
+
+    Neighbours that overlap resemble each other without being copies, so together they are one place.
+    """
+    order = Window.partitionBy("component_id", "doc_id").orderBy("first_word")
+    apart = F.coalesce(F.col("first_word") - F.lag("first_word").over(order) >= LENGTH, F.lit(False))
+    return (
+        found.withColumn("apart", apart.cast("int"))
+        .withColumn("place", F.sum("apart").over(order))
+        .groupBy("component_id", "doc_id", "place")
+        .agg(F.min("first_word").alias("first_word"), (F.max("first_word") - F.min("first_word") + LENGTH).alias("n_words"))
+        .drop("place")
+    )
+
+
 def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Every paragraph that occurs more than once, exactly or nearly, overlapping ones of a text counted once.
+    """Every place of a paragraph that occurs more than once, exactly or nearly.
 
     ``doc_id, first_word, n_words`` say where it is, ``component_id`` names its component, ``copies``
-    counts the component's paragraphs and ``removed`` is false for the one that stays.
+    counts the component's places and ``removed`` is false for the one that stays. One place is longer than
+    a paragraph where a text goes on repeating itself; that alone does not make it a copy.
     """
     found = materialize(find_paragraphs(docs), "passages")
     components = connected_components(links(found, similarity))
@@ -171,19 +202,12 @@ def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
         .select("paragraph", F.coalesce("component", "paragraph").alias("component_id"))
     )
     classes = small_side(materialize(classes, "passage_classes"))
-    before = F.lag("first_word").over(Window.partitionBy("component_id", "doc_id").orderBy("first_word"))
-    placed = (
-        found.select("doc_id", "first_word", "paragraph")
-        .join(classes, "paragraph")
-        .withColumn("overlaps", F.coalesce(F.col("first_word") - before < LENGTH, F.lit(False)))
-        .where("not overlaps")
-        .select("doc_id", "first_word", "component_id")
-    )
+    placed = places(found.select("doc_id", "first_word", "paragraph").join(classes, "paragraph"))
     placed = materialize(placed, "passage_places")
     place = F.struct("doc_id", "first_word")
     whole = placed.groupBy("component_id").agg(F.count("*").alias("copies"), F.min(place).alias("first")).where("copies > 1")
     return placed.join(whole, "component_id").select(
-        "doc_id", "first_word", F.lit(LENGTH).cast("long").alias("n_words"), "component_id", "copies", (~place.eqNullSafe(F.col("first"))).alias("removed")
+        "doc_id", "first_word", "n_words", "component_id", "copies", (~place.eqNullSafe(F.col("first"))).alias("removed")
     )
 
 
