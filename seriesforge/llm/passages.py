@@ -2,11 +2,12 @@
 
 Repeated passages rarely fill whole lines, so paragraphs are cut by content: among the five-word
 shingles of every stretch of ``SPREAD`` starts the one with the smallest hash begins a paragraph of
-``LENGTH`` words. Any 50 words that two texts share therefore hold at least one common paragraph,
-wherever they stand.
+``LENGTH`` words. Any 24 words that two texts share therefore hold at least one common paragraph,
+wherever they stand. So does a text of 50 words with one word changed, as one side of the change is
+that long.
 
-Paragraphs meet by bands of MinHash values; the number of bands is tuned to a recall at the similarity
-sought. Identical paragraphs are one throughout. Those that collide are compared by exact Jaccard
+Those with the smallest hash of ``SKETCH_SPREAD`` starts also meet by bands of MinHash values; the number
+of bands is tuned to a recall at the similarity sought. Identical paragraphs are one throughout. Those that collide are compared by exact Jaccard
 similarity of their shingles, links are closed to components, and of every component with two or more
 paragraphs the first (by document, then position) stays and the rest are removals. Bands shared by very
 many different paragraphs are searched in runs, every two of which meet in a task of their own.
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriesforge.llm.components import connected_components
@@ -31,7 +32,8 @@ from seriesforge.plans.workspace import materialize
 
 SHINGLE = 5
 LENGTH = 20
-SPREAD = 31
+SPREAD = 5
+SKETCH_SPREAD = 31
 SIMILARITY = 0.8
 BAND_ROWS = 2
 RECALL = 0.98
@@ -56,8 +58,8 @@ def _mix(x: np.ndarray) -> np.ndarray:
 def _thinned(first: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     """Leave out most of the equal paragraphs inside a run of one repeated word.
 
-    Their starts follow each other; the first, the last and one in every 15 are enough for any shared
-    50 words to hold one.
+    Their starts follow each other; all are one paragraph, so the first, the last and one in every 15
+    are enough to find and to cover the run.
     """
     per = LENGTH - SHINGLE + 1
     run = np.cumsum(np.r_[True, shingles[1:] != shingles[:-1]])
@@ -67,12 +69,18 @@ def _thinned(first: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     return first[~between | (first % (per - 1) == 0)]
 
 
-def paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First words, identities and shingle hashes of one text's paragraphs."""
+def _smallest(starts: np.ndarray, spread: int) -> np.ndarray:
+    """Positions that hold the smallest value of some stretch of ``spread`` starts."""
+    window = np.lib.stride_tricks.sliding_window_view(starts, min(spread, len(starts)))
+    return np.unique(window.argmin(axis=1) + np.arange(len(window)))
+
+
+def paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First words, identities and shingle hashes of one text's paragraphs, and which are searched for near copies."""
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     per = LENGTH - SHINGLE + 1
     if len(words) < LENGTH:
-        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty((0, per), np.uint32)
+        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty((0, per), np.uint32), np.empty(0, bool)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     n = len(words) - SHINGLE + 1
     shingles = hashes[:n]
@@ -80,29 +88,47 @@ def paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         shingles = shingles * _ODD + hashes[k : n + k]
     shingles = _mix(shingles)
     starts = shingles[: len(words) - LENGTH + 1]
-    window = np.lib.stride_tricks.sliding_window_view(starts, min(SPREAD, len(starts)))
-    first = np.unique(window.argmin(axis=1) + np.arange(len(window)))
-    first = _thinned(first, shingles)
+    first = _thinned(_smallest(starts, SPREAD), shingles)
     sets = shingles[first[:, None] + np.arange(per)]
     identity = sets[:, 0]
     for k in range(1, per):
         identity = identity * _ODD + sets[:, k]
-    return first, _mix(identity), sets.astype(np.uint32)
+    return first, _mix(identity), sets.astype(np.uint32), np.isin(first, _smallest(starts, SKETCH_SPREAD))
+
+
+def text_id(docs: DataFrame) -> Column:
+    return F.xxhash64(docs["doc_id"], docs["text"]).alias("text_id")
 
 
 def find_paragraphs(docs: DataFrame) -> DataFrame:
-    """``doc_id, first_word, paragraph, shingles`` for every paragraph of every document."""
+    """``doc_id, text_id, first_word, paragraph, shingles`` for every paragraph of every document.
+
+    ``text_id`` tells documents apart that share an id or have none. ``shingles`` is null where a
+    paragraph is only searched for exact copies.
+    """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at : at + 500]
                 found = [paragraphs(t) for t in part["text"]]
-                first, identity, sets = (np.concatenate(x) for x in zip(*found))
-                ids = part["doc_id"].astype("Int64").repeat([len(x[0]) for x in found]).array
-                yield pd.DataFrame({"doc_id": ids, "first_word": first, "paragraph": identity.view(np.int64), "shingles": list(sets.view(np.int32))})
-
-    return docs.select("doc_id", "text").mapInPandas(cut, "doc_id long, first_word long, paragraph long, shingles array<int>")
+                first, identity, sets, sketched = (np.concatenate(x) for x in zip(*found))
+                counts = [len(x[0]) for x in found]
+                shingles = np.full(len(first), None, object)
+                for i in np.flatnonzero(sketched):
+                    shingles[i] = sets[i].view(np.int32)
+                yield pd.DataFrame(
+                    {
+                        "doc_id": part["doc_id"].astype("Int64").repeat(counts).array,
+                        "text_id": part["text_id"].repeat(counts).array,
+                        "first_word": first,
+                        "paragraph": identity.view(np.int64),
+                        "shingles": shingles,
+                    }
+                )
+
+    columns = "doc_id long, text_id long, first_word long, paragraph long, shingles array<int>"
+    return docs.select("doc_id", "text", text_id(docs)).mapInPandas(cut, columns)
 
 
 def band_keys(found: DataFrame, bands: int) -> DataFrame:
@@ -145,6 +171,7 @@ def similar(sets: np.ndarray, similarity: float) -> Iterator[tuple[np.ndarray, n
 
 def links(found: DataFrame, similarity: float = SIMILARITY, run_rows: int = RUN_ROWS) -> DataFrame:
     """Edges ``(u, v)`` that connect different paragraphs as all similar colliding pairs do."""
+    found = found.where("shingles is not null")
     keyed = band_keys(found, n_bands(similarity))
     shared = keyed.groupBy("key").agg(F.min("paragraph").alias("low"), F.max("paragraph").alias("high")).where("low <> high").select("key")
     shared = small_side(materialize(shared, "passage_keys"))
@@ -171,16 +198,16 @@ def links(found: DataFrame, similarity: float = SIMILARITY, run_rows: int = RUN_
 
 
 def places(found: DataFrame) -> DataFrame:
-    """``component_id, doc_id, first_word, n_words`` for every stretch of a text that its paragraphs of one component cover.
+    """``component_id, doc_id, text_id, first_word, n_words`` for every stretch of a text that its paragraphs of one component cover.
 
     Neighbours that overlap resemble each other without being copies, so together they are one place.
     """
-    order = Window.partitionBy("component_id", "doc_id").orderBy("first_word")
+    order = Window.partitionBy("component_id", "text_id").orderBy("first_word")
     apart = F.coalesce(F.col("first_word") - F.lag("first_word").over(order) >= LENGTH, F.lit(False))
     return (
         found.withColumn("apart", apart.cast("int"))
         .withColumn("place", F.sum("apart").over(order))
-        .groupBy("component_id", "doc_id", "place")
+        .groupBy("component_id", "doc_id", "text_id", "place")
         .agg(F.min("first_word").alias("first_word"), (F.max("first_word") - F.min("first_word") + LENGTH).alias("n_words"))
         .drop("place")
     )
@@ -195,16 +222,14 @@ def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     """
     found = materialize(find_paragraphs(docs), "passages")
     components = connected_components(links(found, similarity))
-    counted = found.groupBy("paragraph").agg(F.count("*").alias("copies"))
-    classes = (
-        counted.join(components, counted["paragraph"] == components["node"], "left")
-        .where("component is not null or copies > 1")
-        .select("paragraph", F.coalesce("component", "paragraph").alias("component_id"))
+    repeated = found.groupBy("paragraph").count().where("count > 1").select("paragraph")
+    classes = repeated.join(components, repeated["paragraph"] == components["node"], "full").select(
+        F.coalesce("paragraph", "node").alias("paragraph"), F.coalesce("component", "paragraph").alias("component_id")
     )
     classes = small_side(materialize(classes, "passage_classes"))
-    placed = places(found.select("doc_id", "first_word", "paragraph").join(classes, "paragraph"))
+    placed = places(found.select("doc_id", "text_id", "first_word", "paragraph").join(classes, "paragraph"))
     placed = materialize(placed, "passage_places")
-    place = F.struct("doc_id", "first_word")
+    place = F.struct("doc_id", "text_id", "first_word")
     whole = placed.groupBy("component_id").agg(F.count("*").alias("copies"), F.min(place).alias("first")).where("copies > 1")
     return placed.join(whole, "component_id").select(
         "doc_id", "first_word", "n_words", "component_id", "copies", (~place.eqNullSafe(F.col("first"))).alias("removed")
