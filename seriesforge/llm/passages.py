@@ -9,7 +9,9 @@ that long.
 Those with the smallest hash of ``SKETCH_SPREAD`` starts also meet by bands of MinHash values; the number
 of bands is tuned to a recall at the similarity sought. Identical paragraphs are one throughout. Those that collide are compared by exact Jaccard
 similarity of their shingles, links are closed to components, and of every component with two or more
-paragraphs the first (by document, then position) stays and the rest are removals. Bands shared by very
+paragraphs the first (by document, then position) stays and the rest are removals. Removals that follow
+each other as in the text that stays are one passage. It is widened on both sides while the two texts
+agree, and over changed words while the whole passage keeps the similarity sought. Bands shared by very
 many different paragraphs are searched in runs, every two of which meet in a task of their own.
 
 Words are runs between ASCII white space, compared with A-Z in lower case. Null texts and texts shorter
@@ -38,6 +40,7 @@ SIMILARITY = 0.8
 BAND_ROWS = 2
 RECALL = 0.98
 RUN_ROWS = 2_000
+AROUND = 64
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -213,26 +216,132 @@ def places(found: DataFrame) -> DataFrame:
     )
 
 
+def joined_stretches(copied: DataFrame, *along: str) -> DataFrame:
+    """Copied stretches with those that overlap and agree on ``along`` made one."""
+    order = Window.partitionBy("text_id", "source_text_id", *along).orderBy("start", "end")
+    apart = F.coalesce(F.col("start") >= F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(False))
+    return (
+        copied.withColumn("apart", apart.cast("int"))
+        .withColumn("stretch", F.sum("apart").over(order))
+        .groupBy("doc_id", "text_id", "source_doc_id", "source_text_id", *along, "stretch")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("source_start").alias("source_start"), F.max("source_end").alias("source_end"))
+        .drop(*along, "stretch")
+    )
+
+
+def copied_stretches(placed: DataFrame) -> DataFrame:
+    """Stretches ``start, end`` of texts that repeat ``source_start, source_end`` of the text that stays.
+
+    The outermost words of a near copy may differ, so stretches begin and end inside their places.
+    """
+    place = F.struct("doc_id", "text_id", "first_word", "n_words")
+    first = placed.groupBy("component_id").agg(F.count("*").alias("copies"), F.min(place).alias("source")).where("copies > 1")
+    copied = placed.join(first, "component_id").where(~place.eqNullSafe(F.col("source")))
+    edge = SHINGLE - 1
+    copied = copied.selectExpr(
+        "doc_id",
+        "text_id",
+        f"first_word + {edge} as start",
+        f"first_word + n_words - {edge} as end",
+        "source.doc_id as source_doc_id",
+        "source.text_id as source_text_id",
+        f"source.first_word + {edge} as source_start",
+        f"source.first_word + source.n_words - {edge} as source_end",
+        "first_word - source.first_word as shift",
+    )
+    return joined_stretches(copied, "shift")
+
+
+def surroundings(docs: DataFrame, stretches: DataFrame) -> DataFrame:
+    """``text_id, start, end, before, after``: hashes of up to ``AROUND`` words on either side, the nearest first."""
+
+    def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for text, name, bounds in zip(batch["text"], batch["text_id"], batch["bounds"]):
+                words = text.encode("utf-8", "surrogatepass").lower().split()
+                hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).astype(np.uint32).view(np.int32)
+                for bound in bounds:
+                    start, end = bound["start"], bound["end"]
+                    rows.append((name, start, end, hashes[max(start - AROUND, 0) : start][::-1], hashes[end : end + AROUND]))
+            yield pd.DataFrame(rows, columns=["text_id", "start", "end", "before", "after"])
+
+    bounds = stretches.distinct().groupBy("text_id").agg(F.collect_list(F.struct("start", "end")).alias("bounds"))
+    bounds = small_side(materialize(bounds, "passage_bounds"), 100_000)
+    found = docs.select("text", text_id(docs)).join(bounds, "text_id")
+    columns = "text_id long, start long, end long, before array<int>, after array<int>"
+    return found.mapInPandas(look, columns).dropDuplicates(["text_id", "start", "end"])
+
+
+def agreement(a: list[int], b: list[int], common: int, changed: int, similarity: float) -> tuple[int, int, int, int]:
+    """How many words of ``a`` and ``b`` continue a passage, and its common and changed shingles then.
+
+    A word that is changed, added or left out is passed over where a whole shingle agrees behind it and
+    the passage up to the next difference is still similar enough.
+    """
+
+    def run(i: int, j: int) -> int:
+        n = 0
+        while i + n < len(a) and j + n < len(b) and a[i + n] == b[j + n]:
+            n += 1
+        return n
+
+    i = j = run(0, 0)
+    common += i
+    while True:
+        n, skip_a, skip_b = max((run(i + x, j + y), x, y) for x, y in ((1, 1), (1, 0), (0, 1)))
+        more, broken = common + n - SHINGLE + 1, changed + 2 * (SHINGLE - 1) + skip_a + skip_b
+        if n < SHINGLE or more < similarity * (more + broken):
+            return i, j, common, changed
+        i, j, common, changed = i + skip_a + n, j + skip_b + n, more, broken
+
+
+def widened(docs: DataFrame, copied: DataFrame, similarity: float) -> DataFrame:
+    """The copied stretches with both bounds moved outwards as far as the texts agree."""
+    columns = copied.columns
+
+    def widen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            moved = []
+            for row in batch.itertuples(index=False):
+                common = min(row.end - row.start, row.source_end - row.source_start) - SHINGLE + 1
+                after, source_after, common, changed = agreement(row.after.tolist(), row.source_after.tolist(), common, 0, similarity)
+                before, source_before, _, _ = agreement(row.before.tolist(), row.source_before.tolist(), common, changed, similarity)
+                moved.append((row.start - before, row.end + after, row.source_start - source_before, row.source_end + source_after))
+            bounds = ["start", "end", "source_start", "source_end"]
+            batch[bounds] = np.array(moved, np.int64).reshape(-1, 4)
+            batch["doc_id"], batch["source_doc_id"] = batch["doc_id"].astype("Int64"), batch["source_doc_id"].astype("Int64")
+            yield batch[columns]
+
+    sources = copied.selectExpr("source_text_id as text_id", "source_start as start", "source_end as end")
+    around = materialize(surroundings(docs, copied.select("text_id", "start", "end").union(sources)), "passage_surroundings")
+    around = small_side(around, 50_000)
+    of_source = around.toDF("source_text_id", "source_start", "source_end", "source_before", "source_after")
+    both = copied.join(around, ["text_id", "start", "end"]).join(of_source, ["source_text_id", "source_start", "source_end"])
+    return both.mapInPandas(widen, copied.schema)
+
+
 def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Every place of a paragraph that occurs more than once, exactly or nearly.
+    """Every passage that occurs more than once, exactly or nearly.
 
-    ``doc_id, first_word, n_words`` say where it is, ``component_id`` names its component, ``copies``
-    counts the component's places and ``removed`` is false for the one that stays. One place is longer than
-    a paragraph where a text goes on repeating itself; that alone does not make it a copy.
+    ``doc_id, first_word, n_words`` say where it is, ``component_id`` names the passage that stays and its
+    copies, ``copies`` counts them all and ``removed`` is false for the one that stays. A text that only
+    goes on repeating a word or phrase is not a copy of itself.
     """
     found = materialize(find_paragraphs(docs), "passages")
     components = connected_components(links(found, similarity))
     repeated = found.groupBy("paragraph").count().where("count > 1").select("paragraph")
-    classes = repeated.join(components, repeated["paragraph"] == components["node"], "full").select(
-        F.coalesce("paragraph", "node").alias("paragraph"), F.coalesce("component", "paragraph").alias("component_id")
-    )
+    # Exact copies are also classes of their own, as they show exactly which words face each other.
+    classes = repeated.select("paragraph", F.col("paragraph").alias("component_id")).union(components.select("node", F.xxhash64("component")))
     classes = small_side(materialize(classes, "passage_classes"))
     placed = places(found.select("doc_id", "text_id", "first_word", "paragraph").join(classes, "paragraph"))
-    placed = materialize(placed, "passage_places")
-    place = F.struct("doc_id", "text_id", "first_word")
-    whole = placed.groupBy("component_id").agg(F.count("*").alias("copies"), F.min(place).alias("first")).where("copies > 1")
-    return placed.join(whole, "component_id").select(
-        "doc_id", "first_word", "n_words", "component_id", "copies", (~place.eqNullSafe(F.col("first"))).alias("removed")
+    copied = materialize(copied_stretches(materialize(placed, "passage_places")), "passage_stretches")
+    copied = joined_stretches(widened(docs, copied, similarity)).withColumn("component_id", F.xxhash64("source_text_id", "source_start", "source_end"))
+    copied = materialize(copied, "passage_copies")
+    stay = copied.groupBy("component_id", "source_doc_id", "source_start", "source_end").agg((F.count("*") + 1).alias("copies"))
+    removed = copied.join(stay.select("component_id", "copies"), "component_id")
+    return removed.selectExpr("doc_id", "start as first_word", "end - start as n_words", "component_id", "copies", "true as removed").union(
+        stay.selectExpr("source_doc_id", "source_start", "source_end - source_start", "component_id", "copies", "false")
     )
 
 
