@@ -135,10 +135,10 @@ def find_paragraphs(docs: DataFrame) -> DataFrame:
 
 
 def band_keys(found: DataFrame, bands: int) -> DataFrame:
-    """``key, paragraph`` for every band of every paragraph.
+    """``key, paragraph, apart`` for every band of every paragraph.
 
-    Overlapping neighbours in one text resemble each other; a key that they share is given once, so
-    that only keys shared between places remain to be searched.
+    Overlapping neighbours in one text resemble each other; ``apart`` is 0 where the one before has the
+    same key, so that its sum over a key counts the places.
     """
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -146,17 +146,17 @@ def band_keys(found: DataFrame, bands: int) -> DataFrame:
             if not len(batch):
                 continue
             sets = np.stack(batch["shingles"].to_numpy()).view(np.uint32).astype(np.uint64)
-            docs, first = batch["doc_id"].to_numpy(), batch["first_word"].to_numpy()
+            docs, first = batch["text_id"].to_numpy(), batch["first_word"].to_numpy()
             overlaps = np.r_[False, (docs[1:] == docs[:-1]) & (first[1:] > first[:-1]) & (first[1:] < first[:-1] + LENGTH)]
             for band in range(bands):
                 key = np.full(len(sets), band, np.uint64)
                 for row in range(BAND_ROWS):
                     seed = np.uint64((band * BAND_ROWS + row + 1) * int(_ODD) % 2**64)
                     key = _mix(key * _ODD + _mix(sets ^ seed).min(axis=1))
-                new = ~(overlaps & np.r_[False, key[1:] == key[:-1]])
-                yield pd.DataFrame({"key": key[new].view(np.int64), "paragraph": batch["paragraph"].to_numpy()[new]})
+                apart = ~(overlaps & np.r_[False, key[1:] == key[:-1]])
+                yield pd.DataFrame({"key": key.view(np.int64), "paragraph": batch["paragraph"], "apart": apart.astype(np.int32)})
 
-    return found.select("doc_id", "first_word", "paragraph", "shingles").mapInPandas(keys, "key long, paragraph long")
+    return found.select("text_id", "first_word", "paragraph", "shingles").mapInPandas(keys, "key long, paragraph long, apart int")
 
 
 def similar(sets: np.ndarray, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -176,9 +176,10 @@ def links(found: DataFrame, similarity: float = SIMILARITY, run_rows: int = RUN_
     """Edges ``(u, v)`` that connect different paragraphs as all similar colliding pairs do."""
     found = found.where("shingles is not null")
     keyed = band_keys(found, n_bands(similarity))
-    shared = keyed.groupBy("key").agg(F.min("paragraph").alias("low"), F.max("paragraph").alias("high")).where("low <> high").select("key")
+    shared = keyed.groupBy("key").agg(F.min("paragraph").alias("low"), F.max("paragraph").alias("high"), F.sum("apart").alias("places"))
+    shared = shared.where("low <> high and places > 1").select("key")
     shared = small_side(materialize(shared, "passage_keys"))
-    meeting = materialize(keyed.join(shared, "key").distinct(), "passage_candidates")
+    meeting = materialize(keyed.join(shared, "key").select("key", "paragraph").distinct(), "passage_candidates")
     wanted = small_side(meeting.select("paragraph").distinct())
     sets = found.select("paragraph", "shingles").join(wanted, "paragraph", "left_semi").dropDuplicates(["paragraph"])
 
