@@ -80,29 +80,40 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS, run_rows: int = RUN_ROWS)
     return tasks.repartition("task").sortWithinPartitions("task", "rank").mapInPandas(search, "u long, v long")
 
 
+def _classes(docs: DataFrame, width: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, print`` of every document, and ``print, stay`` of every fingerprint.
+
+    ``stay`` holds the smallest ``doc_id`` of the component and, as ids may repeat or be null, the hash of
+    that document's text.
+    """
+    rows = materialize(docs.select("doc_id", F.xxhash64(docs["text"]).alias("text_hash"), fingerprints(docs["text"], width).alias("print")), "simhash")
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash")).alias("first")
+    prints = materialize(rows.groupBy("print").agg(first), "simhash_prints")
+    components = connected_components(links(prints, max_bits))
+    grouped = prints.join(components, prints["print"] == components["node"], "left").select(
+        "print", "first", F.coalesce("component", "print").alias("component")
+    )
+    smallest = grouped.groupBy("component").agg(F.min("first").alias("stay"))
+    return rows, materialize(grouped.join(smallest, "component").select("print", "stay"), "simhash_classes")
+
+
 def near_duplicates(docs: DataFrame, width: int = WIDTH, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id, print, component_id`` for every document.
 
     ``component_id`` is the smallest id among all documents reachable over links, the document itself
     included; it is null only where no document of the component has an id.
     """
-    rows = materialize(docs.select("doc_id", fingerprints(docs["text"], width).alias("print")), "simhash")
-    prints = materialize(rows.groupBy("print").agg(F.min("doc_id").alias("first_id")), "simhash_prints")
-    components = connected_components(links(prints, max_bits))
-    grouped = prints.join(components, prints["print"] == components["node"], "left").select(
-        "print", "first_id", F.coalesce("component", "print").alias("component")
-    )
-    smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return rows.join(materialize(grouped.join(smallest, "component").select("print", "component_id"), "simhash_classes"), "print").select(
-        "doc_id", "print", "component_id"
-    )
+    rows, classes = _classes(docs, width, max_bits)
+    return rows.join(classes, "print").select("doc_id", "print", F.col("stay.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = WIDTH, max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each component with all its columns: the one with the smallest id."""
-    stay = near_duplicates(docs, width, max_bits).select("component_id").distinct()
-    rows = packed(docs, id=docs["doc_id"])
-    return first_of_equal(rows.join(stay, F.col("id").eqNullSafe(F.col("component_id")), "left_semi"), "id")
+    _, classes = _classes(docs, width, max_bits)
+    stay = classes.select("stay.doc_id", "stay.text_hash").distinct()
+    rows = packed(docs, id=docs["doc_id"], hash=F.xxhash64(docs["text"]))
+    match = (F.col("hash") == F.col("text_hash")) & F.col("id").eqNullSafe(F.col("doc_id"))
+    return first_of_equal(rows.join(stay, match, "left_semi"), "id", "hash")
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,6 +97,14 @@ def test_documents_get_the_smallest_reachable_id(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(smallest.values()))
 
 
+def test_unrelated_documents_under_null_and_repeated_ids_all_stay(spark):
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(5_000)}" for _ in range(80)) for _ in range(8)]
+    rows = [(None, t) for t in texts[:4]] + [(7, t) for t in texts[4:]]
+    kept = simhash.drop_near_duplicates(documents(spark, [*rows, rows[0], rows[5], (9, texts[6])]))
+    assert sorted((str(r.doc_id), r.text) for r in kept.collect()) == sorted((str(i), t) for i, t in rows)
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicates(documents(spark, [])).count() == 0
     assert simhash.drop_near_duplicates(documents(spark, [])).count() == 0
