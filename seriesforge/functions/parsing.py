@@ -7,8 +7,9 @@ dirt and parses to null rather than failing the job, whatever the session's ANSI
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A point date is exactly two-digit day, two-digit month and four-digit year, nothing around it.
-DATE_TEXT_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+# A point date is exactly two-digit day, two-digit month and four-digit year, nothing around it. The
+# calendar has no year 0000.
+DATE_TEXT_PATTERN = r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}$"
 DATE_TEXT_FORMAT = "dd/MM/yyyy"
 
 # A point value is dot-decimal or exponent notation, or the words NaN and Infinity, optionally

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesforge import schemas
-from seriesforge.operators import analytics, approx, audit, ingest, modeling, monthly, refine, reports, seasonality, vintages
-from seriesforge.plans import daily, incremental, landing, layers
+from seriesforge.operators import analytics, approx, audit, ingest, modeling, monthly, prices, refine, reports, seasonality, vintages
+from seriesforge.plans import compaction, daily, incremental, landing, layers
 from seriesforge.plans.workspace import materialize, run_dir
 from seriesforge.sources.layers import read_layer, write_layer
 from seriesforge.sources.tables import read_table
@@ -94,6 +94,11 @@ def bronze_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return state
 
 
+def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fetches silver still needs; the envelopes are stored as kept and archived ones."""
+    return compaction.compact_bronze(spark, _envelopes(spark, data_dir), run_dir(spark, "compact_bronze"))
+
+
 # Silver and gold --------------------------------------------------------------------------------
 
 
@@ -249,6 +254,14 @@ def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.coverage_gaps(_gold(spark, data_dir))
 
 
+def accumulated_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prices.accumulated_rates(_gold(spark, data_dir), _catalog(spark, data_dir))
+
+
+def constant_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prices.constant_prices(materialize(_gold(spark, data_dir), "constant_prices"), _catalog(spark, data_dir))
+
+
 def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonality.seasonal_adjustment(_gold(spark, data_dir))
 
@@ -284,6 +297,13 @@ def as_of_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return vintages.as_of_values(_envelopes(spark, data_dir), AS_OF)
 
 
+def build_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every observation, written partitioned by series and returned as stored."""
+    path = layers.layer_paths(run_dir(spark, "build_vintages"))["vintages"]
+    write_layer(vintages.build_vintages(_points(spark, data_dir)), path, sort_by=("obs_date", "valid_from"))
+    return read_layer(spark, path, schemas.VINTAGES)
+
+
 def first_release_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return vintages.first_release_values(_points(spark, data_dir))
 
@@ -319,6 +339,10 @@ def plan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.plan_requests(read_table(spark, data_dir, "ingest_schedules"))
 
 
+def recovery_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.recovery_requests(read_table(spark, data_dir, "ingest_schedules"), _envelopes(spark, data_dir))
+
+
 def response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.response_validation(read_table(spark, data_dir, "fetch_responses"))
 

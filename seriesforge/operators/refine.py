@@ -48,7 +48,11 @@ def flatten_points(bronze: DataFrame) -> DataFrame:
     Unparsable dates and values are null; nothing is dropped, so the row count is the number of
     array elements in the input.
     """
-    return explode_points(bronze).select(
+    return _typed(explode_points(bronze))
+
+
+def _typed(raw: DataFrame) -> DataFrame:
+    return raw.select(
         F.col("series_id").cast("string").alias("series_id"),
         "source",
         parse_obs_date("date_text").alias("obs_date"),
@@ -90,8 +94,13 @@ def clean_observations(points: DataFrame, keep: str = "latest") -> DataFrame:
 
 
 def refine_silver(bronze: DataFrame, keep: str = "latest") -> DataFrame:
-    """Silver from bronze envelopes: one clean observation per (series_id, obs_date)."""
-    return clean_observations(flatten_points(bronze), keep=keep)
+    """Silver from bronze envelopes: one clean observation per (series_id, obs_date).
+
+    Overlapping windows land the same texts many times. They are grouped first, each with its latest run,
+    so that every text is parsed once and few rows are shuffled.
+    """
+    texts = explode_points(bronze).groupBy("series_id", "source", "date_text", "value_text").agg(F.max("run_date").alias("run_date"))
+    return clean_observations(_typed(texts), keep=keep)
 
 
 def rejected_points(envelopes: DataFrame) -> DataFrame:
@@ -124,7 +133,7 @@ def rejected_points(envelopes: DataFrame) -> DataFrame:
 POINTS_SQL = r"""
 SELECT series_id, source,
        CASE WHEN regexp_full_match(p.date_text, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
-            THEN CAST(try_strptime(p.date_text, '%d/%m/%Y') AS DATE) END AS obs_date,
+            AND p.date_text NOT LIKE '%/0000' THEN CAST(try_strptime(p.date_text, '%d/%m/%Y') AS DATE) END AS obs_date,
        CASE WHEN regexp_full_match(p.value_text,
                  '\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?Infinity|NaN)\s*')
             THEN TRY_CAST(trim(p.value_text) AS DOUBLE) END AS value,
@@ -149,7 +158,7 @@ p AS (SELECT fetch_id, series_id, run_date, CAST(generate_subscripts(points, 1)
              unnest(points) AS pt FROM f),
 t AS (SELECT fetch_id, series_id, run_date, position, pt.date_text AS date_text, pt.value_text AS value_text,
              CASE WHEN regexp_full_match(pt.date_text, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
-                  THEN try_strptime(pt.date_text, '%d/%m/%Y') END IS NULL AS bad_date,
+                  AND pt.date_text NOT LIKE '%/0000' THEN try_strptime(pt.date_text, '%d/%m/%Y') END IS NULL AS bad_date,
              CASE WHEN regexp_full_match(pt.value_text,
                        '\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?Infinity|NaN)\s*')
                   THEN TRY_CAST(trim(pt.value_text) AS DOUBLE) END IS NULL AS bad_value

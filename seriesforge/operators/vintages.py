@@ -187,6 +187,33 @@ def gold_changes_between_runs(envelopes: DataFrame, a, b) -> DataFrame:
     )
 
 
+def build_vintages(points: DataFrame) -> DataFrame:
+    """Every version of every observation, with the run dates between which it was current.
+
+    The largest value that a run holds for a date counts. A version begins where that value differs from
+    the one of the run before, so runs that repeat a value or lack the date begin none, and a value that
+    returns is a new version. ``valid_to`` is the first run date of the next version, null for the last.
+    The points are shuffled once, by observation, which all steps share.
+    """
+    valid = points.where(F.col("obs_date").isNotNull() & F.col("value").isNotNull()).select(*KEY, "run_date", "value")
+    by_run = valid.repartition(*KEY).groupBy(*KEY, "run_date").agg(F.max("value").alias("value"))
+    in_order = Window.partitionBy(*KEY).orderBy("run_date")
+    begins = by_run.withColumn("_before", F.lag("value").over(in_order)).where(~same_value("value", "_before"))
+    return begins.select(
+        *KEY,
+        F.col("run_date").alias("valid_from"),
+        F.lead("run_date").over(in_order).alias("valid_to"),
+        F.row_number().over(in_order).cast("long").alias("version"),
+        "value",
+    )
+
+
+def current_at(versions: DataFrame, as_of) -> DataFrame:
+    """``series_id, obs_date, value`` of every observation as it was known at run date ``as_of``."""
+    day = _date(as_of)
+    return versions.where((F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day))).select(*KEY, "value")
+
+
 def source_disagreements(points: DataFrame) -> DataFrame:
     """Observations for which different sources answered different values in the same run."""
     valid = points.where(F.col("obs_date").isNotNull() & F.col("value").isNotNull())
@@ -282,3 +309,11 @@ SELECT series_id, obs_date, run_date, count(DISTINCT source) AS n_sources,
 FROM ({VALID_POINTS_SQL}) GROUP BY ALL
 HAVING count(DISTINCT source) >= 2 AND count(DISTINCT CASE WHEN value = 0 THEN 0.0 ELSE value END) >= 2
 """
+
+BUILD_VINTAGES_SQL = f"""
+WITH r AS (SELECT series_id, obs_date, run_date, max(value) AS value FROM ({VALID_POINTS_SQL}) GROUP BY ALL),
+b AS (SELECT *, lag(value) OVER w AS before FROM r WINDOW w AS (PARTITION BY series_id, obs_date ORDER BY run_date))
+SELECT series_id, obs_date, run_date AS valid_from, lead(run_date) OVER w AS valid_to, row_number() OVER w AS version, value
+FROM b WHERE before IS DISTINCT FROM value
+WINDOW w AS (PARTITION BY series_id, obs_date ORDER BY run_date)
+"""

@@ -82,6 +82,18 @@ POINT_ROWS = StructType(
 
 SILVER = POINT_ROWS
 
+# Versions of the observations, with the run dates between which each was current.
+VINTAGES = StructType(
+    [
+        StructField("series_id", StringType()),
+        StructField("obs_date", DateType()),
+        StructField("valid_from", DateType()),
+        StructField("valid_to", DateType()),
+        StructField("version", LongType()),
+        StructField("value", DoubleType()),
+    ]
+)
+
 MONTHLY = StructType(
     [
         StructField("series_id", StringType()),

@@ -5,7 +5,8 @@ import os
 import pytest
 
 from seriesforge import jobs
-from seriesforge.operators import analytics, audit, ingest, monthly, refine, reports, vintages
+from seriesforge.operators import analytics, audit, ingest, monthly, prices, refine, reports, vintages
+from seriesforge.plans import compaction
 from tests.compare import duckdb_rows, mismatches
 from tests.conftest import data_root
 
@@ -56,6 +57,11 @@ EXPECTED_SQL = {
     "response_validation": ingest.RESPONSE_VALIDATION_SQL,
     "ingest_daily_report": ingest.INGEST_DAILY_REPORT_SQL,
     "ingest_bronze": ingest.INGEST_MANIFEST_SQL,
+    "build_vintages": vintages.BUILD_VINTAGES_SQL,
+    "recovery_requests": ingest.RECOVERY_REQUESTS_SQL,
+    "compact_bronze": compaction.COMPACT_BRONZE_SQL,
+    "accumulated_rates": prices.ACCUMULATED_RATES_SQL,
+    "constant_prices": prices.CONSTANT_PRICES_SQL,
     "refresh_layers": monthly.GOLD_SQL,
     "incremental_refresh": monthly.GOLD_SQL,
 }
