@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesforge import schemas
-from seriesforge.operators import analytics, approx, audit, ingest, modeling, monthly, prices, refine, reports, seasonality, vintages
-from seriesforge.plans import compaction, daily, incremental, landing, layers
+from seriesforge.operators import analytics, approx, audit, ingest, json_profile, modeling, monthly, prices, refine, reports, seasonality, vintages
+from seriesforge.plans import compaction, daily, incremental, landing, layers, yearly
 from seriesforge.plans.workspace import materialize, run_dir
 from seriesforge.sources.layers import read_layer, write_layer
 from seriesforge.sources.tables import read_table
@@ -25,6 +25,7 @@ AS_OF = _dt.date(2020, 12, 31)
 CHANGES_FROM = _dt.date(2020, 6, 30)
 CHANGES_TO = _dt.date(2020, 12, 31)
 INCREMENTAL_CUTOFF = _dt.date(2021, 1, 1)
+YEARLY_CUTOFF = _dt.date(2025, 1, 1)
 TREND_SERIES = "21"
 STALE_DAYS = 60
 
@@ -94,6 +95,10 @@ def bronze_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return state
 
 
+def bronze_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return json_profile.bronze_schema_profile(read_table(spark, data_dir, "bronze_files"))
+
+
 def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fetches silver still needs; the envelopes are stored as kept and archived ones."""
     return compaction.compact_bronze(spark, _envelopes(spark, data_dir), run_dir(spark, "compact_bronze"))
@@ -128,6 +133,11 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def update_silver_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the runs since the cutoff changed in silver stored by series and year."""
+    return yearly.update_silver_by_year(spark, _envelopes(spark, data_dir), run_dir(spark, "update_silver_by_year"), YEARLY_CUTOFF)
+
+
 def monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.monthly_stats(_silver(spark, data_dir))
 

@@ -5,8 +5,8 @@ import os
 import pytest
 
 from seriesforge import jobs
-from seriesforge.operators import analytics, audit, ingest, monthly, prices, refine, reports, vintages
-from seriesforge.plans import compaction
+from seriesforge.operators import analytics, audit, ingest, json_profile, monthly, prices, refine, reports, vintages
+from seriesforge.plans import compaction, yearly
 from tests.compare import duckdb_rows, mismatches
 from tests.conftest import data_root
 
@@ -60,6 +60,8 @@ EXPECTED_SQL = {
     "build_vintages": vintages.BUILD_VINTAGES_SQL,
     "recovery_requests": ingest.RECOVERY_REQUESTS_SQL,
     "compact_bronze": compaction.COMPACT_BRONZE_SQL,
+    "bronze_schema_profile": json_profile.BRONZE_SCHEMA_PROFILE_SQL,
+    "update_silver_by_year": yearly.UPDATE_SILVER_BY_YEAR_SQL,
     "accumulated_rates": prices.ACCUMULATED_RATES_SQL,
     "constant_prices": prices.CONSTANT_PRICES_SQL,
     "refresh_layers": monthly.GOLD_SQL,
