@@ -7,19 +7,24 @@ wherever they stand. So does a text of 50 words with one word changed, as one si
 that long.
 
 Those with the smallest hash of ``SKETCH_SPREAD`` starts also meet by bands of MinHash values; the number
-of bands is tuned to a recall at the similarity sought. Identical paragraphs are one throughout. Those that collide are compared by exact Jaccard
-similarity of their shingles, links are closed to components, and of every component with two or more
+of bands is tuned to a recall at the similarity sought. Identical paragraphs are one throughout. Those that
+collide are compared by exact Jaccard similarity of their shingles, links are closed to components, and of every component with two or more
 paragraphs the first (by document, then position) stays and the rest are removals. Removals that follow
 each other as in the text that stays are one passage. It is widened on both sides while the two texts
 agree, and over changed words while the whole passage keeps the similarity sought. Bands shared by very
 many different paragraphs are searched in runs, every two of which meet in a task of their own.
 
+Most paragraphs occur once. So a first pass over the texts only counts identities and band keys, as numbers, and a
+second one stores the paragraphs that a Bloom filter of the recurring numbers lets through. With more than
+``FILTER_VALUES`` of these no filter is sent, and every paragraph is stored; the result is the same.
+
 Words are runs between ASCII white space, compared with A-Z in lower case. Null texts and texts shorter
 than a paragraph have none. An empty table gives no passages.
 """
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -29,6 +34,7 @@ from pyspark.sql import functions as F
 
 from seriesforge.llm.components import connected_components
 from seriesforge.llm.gray_index import joined
+from seriesforge.llm.spelling import block_and_bits
 from seriesforge.llm.tables import paired_runs, read_table, small_side, whole_groups
 from seriesforge.plans.workspace import materialize
 
@@ -41,6 +47,8 @@ BAND_ROWS = 2
 RECALL = 0.98
 RUN_ROWS = 2_000
 AROUND = 64
+FILTER_VALUES = 32_000_000
+VALUES_PER_BLOCK = 6  # a block is one 64-bit number
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -103,29 +111,102 @@ def text_id(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"], docs["text"]).alias("text_id")
 
 
-def find_paragraphs(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_id, first_word, paragraph, shingles`` for every paragraph of every document.
+def _overlapping(docs: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Which paragraphs overlap the one before them in the same text."""
+    return np.r_[False, (docs[1:] == docs[:-1]) & (first[1:] > first[:-1]) & (first[1:] < first[:-1] + LENGTH)]
+
+
+def _band_keys(sets: np.ndarray, overlaps: np.ndarray, bands: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For every band the keys of the given shingles, and whether each stands apart from the one before.
+
+    Overlapping neighbours in one text resemble each other; they are apart only where their keys differ.
+    """
+    sets = sets.astype(np.uint64)
+    for band in range(bands):
+        key = np.full(len(sets), band, np.uint64)
+        for row in range(BAND_ROWS):
+            seed = np.uint64((band * BAND_ROWS + row + 1) * int(_ODD) % 2**64)
+            key = _mix(key * _ODD + _mix(sets ^ seed).min(axis=1))
+        yield key, ~(overlaps & np.r_[False, key[1:] == key[:-1]])
+
+
+def _cut(texts: pd.Series) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The paragraphs of some texts at a time: the texts' slice, each one's text there, then as :func:`paragraphs`."""
+    for at in range(0, len(texts), 500):
+        part = slice(at, at + 500)
+        found = [paragraphs(t) for t in texts.iloc[part]]
+        yield part, np.repeat(np.arange(len(found)), [len(x[0]) for x in found]), *(np.concatenate(x) for x in zip(*found))
+
+
+def recurring(docs: DataFrame, bands: int) -> DataFrame:
+    """``value`` for every paragraph identity and band key that occurs in more than one place."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, text, first, identity, sets, sketched in _cut(batch["text"]):
+                overlaps = _overlapping(text[sketched], first[sketched])
+                keys = [key[apart] for key, apart in _band_keys(sets[sketched], overlaps, bands)]
+                value, n = np.unique(np.concatenate([identity, *keys]), return_counts=True)
+                yield pd.DataFrame({"value": value.view(np.int64), "n": n})
+
+    return docs.select("text").mapInPandas(count, "value long, n long").groupBy("value").agg(F.sum("n").alias("n")).where("n > 1").select("value")
+
+
+def value_filter(values: DataFrame, most: int = FILTER_VALUES) -> np.ndarray | None:
+    """A blocked Bloom filter of ``value``, or none if there are more than ``most`` values.
+
+    Tasks set the bits; the driver gets one number for every few values, so ``most`` bounds its size.
+    """
+    n = values.count()
+    if n > most:
+        return None
+    n_blocks = max(64, n // VALUES_PER_BLOCK)
+
+    def bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            block, mask = block_and_bits(batch["value"].to_numpy(np.int64).view(np.uint64), n_blocks)
+            yield pd.DataFrame({"block": block.astype(np.int64), "bits": mask.view(np.int64)})
+
+    found = values.mapInPandas(bits, "block long, bits long").groupBy("block").agg(F.bit_or("bits").alias("bits")).toPandas()
+    blocks = np.zeros(n_blocks, np.uint64)
+    blocks[found["block"].to_numpy()] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    return blocks
+
+
+def _may_hold(blocks: np.ndarray | None, values: np.ndarray) -> np.ndarray:
+    if blocks is None:
+        return np.ones(len(values), bool)
+    block, bits = block_and_bits(values, len(blocks))
+    return (blocks[block] & bits) == bits
+
+
+def find_paragraphs(docs: DataFrame, bands: int = 0, blocks: np.ndarray | None = None) -> DataFrame:
+    """``doc_id, text_id, first_word, paragraph, shingles`` for the paragraphs of every document.
 
     ``text_id`` tells documents apart that share an id or have none. ``shingles`` is null where a
-    paragraph is only searched for exact copies.
+    paragraph is only searched for exact copies. With a filter of the values that recur, paragraphs that
+    share neither their identity nor one of their ``bands`` keys are left out, as they have no copy.
     """
+    sent = docs.sparkSession.sparkContext.broadcast(blocks)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at : at + 500]
-                found = [paragraphs(t) for t in part["text"]]
-                first, identity, sets, sketched = (np.concatenate(x) for x in zip(*found))
-                counts = [len(x[0]) for x in found]
-                shingles = np.full(len(first), None, object)
-                for i in np.flatnonzero(sketched):
-                    shingles[i] = sets[i].view(np.int32)
+            for part, text, first, identity, sets, sketched in _cut(batch["text"]):
+                if sent.value is not None:
+                    near = np.zeros(int(sketched.sum()), bool)
+                    for key, _ in _band_keys(sets[sketched], np.zeros(len(near), bool), bands):
+                        near |= _may_hold(sent.value, key)
+                    sketched[sketched] = near
+                kept = np.flatnonzero(sketched | _may_hold(sent.value, identity))
+                shingles = np.full(len(kept), None, object)
+                for i in np.flatnonzero(sketched[kept]):
+                    shingles[i] = sets[kept[i]].view(np.int32)
                 yield pd.DataFrame(
                     {
-                        "doc_id": part["doc_id"].astype("Int64").repeat(counts).array,
-                        "text_id": part["text_id"].repeat(counts).array,
-                        "first_word": first,
-                        "paragraph": identity.view(np.int64),
+                        "doc_id": batch["doc_id"].iloc[part].astype("Int64").array[text[kept]],
+                        "text_id": batch["text_id"].iloc[part].to_numpy()[text[kept]],
+                        "first_word": first[kept],
+                        "paragraph": identity[kept].view(np.int64),
                         "shingles": shingles,
                     }
                 )
@@ -135,25 +216,14 @@ def find_paragraphs(docs: DataFrame) -> DataFrame:
 
 
 def band_keys(found: DataFrame, bands: int) -> DataFrame:
-    """``key, paragraph, apart`` for every band of every paragraph.
-
-    Overlapping neighbours in one text resemble each other; ``apart`` is 0 where the one before has the
-    same key, so that its sum over a key counts the places.
-    """
+    """``key, paragraph, apart`` for every band of every paragraph; the sum of ``apart`` over a key counts its places."""
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if not len(batch):
                 continue
-            sets = np.stack(batch["shingles"].to_numpy()).view(np.uint32).astype(np.uint64)
-            docs, first = batch["text_id"].to_numpy(), batch["first_word"].to_numpy()
-            overlaps = np.r_[False, (docs[1:] == docs[:-1]) & (first[1:] > first[:-1]) & (first[1:] < first[:-1] + LENGTH)]
-            for band in range(bands):
-                key = np.full(len(sets), band, np.uint64)
-                for row in range(BAND_ROWS):
-                    seed = np.uint64((band * BAND_ROWS + row + 1) * int(_ODD) % 2**64)
-                    key = _mix(key * _ODD + _mix(sets ^ seed).min(axis=1))
-                apart = ~(overlaps & np.r_[False, key[1:] == key[:-1]])
+            sets = np.stack(batch["shingles"].to_numpy()).view(np.uint32)
+            for key, apart in _band_keys(sets, _overlapping(batch["text_id"].to_numpy(), batch["first_word"].to_numpy()), bands):
                 yield pd.DataFrame({"key": key.view(np.int64), "paragraph": batch["paragraph"], "apart": apart.astype(np.int32)})
 
     return found.select("text_id", "first_word", "paragraph", "shingles").mapInPandas(keys, "key long, paragraph long, apart int")
@@ -253,8 +323,8 @@ def copied_stretches(placed: DataFrame) -> DataFrame:
     return joined_stretches(copied, "shift")
 
 
-def surroundings(docs: DataFrame, stretches: DataFrame) -> DataFrame:
-    """``text_id, start, end, before, after``: hashes of up to ``AROUND`` words on either side, the nearest first."""
+def surroundings(docs: DataFrame, stretches: DataFrame, around: int) -> DataFrame:
+    """``text_id, start, end, before, after``: hashes of up to ``around`` words on either side, the nearest first."""
 
     def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -264,7 +334,7 @@ def surroundings(docs: DataFrame, stretches: DataFrame) -> DataFrame:
                 hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).astype(np.uint32).view(np.int32)
                 for bound in bounds:
                     start, end = bound["start"], bound["end"]
-                    rows.append((name, start, end, hashes[max(start - AROUND, 0) : start][::-1], hashes[end : end + AROUND]))
+                    rows.append((name, start, end, hashes[max(start - around, 0) : start][::-1], hashes[end : end + around]))
             yield pd.DataFrame(rows, columns=["text_id", "start", "end", "before", "after"])
 
     bounds = stretches.distinct().groupBy("text_id").agg(F.collect_list(F.struct("start", "end")).alias("bounds"))
@@ -274,17 +344,20 @@ def surroundings(docs: DataFrame, stretches: DataFrame) -> DataFrame:
     return found.mapInPandas(look, columns).dropDuplicates(["text_id", "start", "end"])
 
 
-def agreement(a: list[int], b: list[int], common: int, changed: int, similarity: float) -> tuple[int, int, int, int]:
-    """How many words of ``a`` and ``b`` continue a passage, and its common and changed shingles then.
+def agreement(a: list[int], b: list[int], common: int, changed: int, similarity: float) -> tuple[int, int, int, int, bool]:
+    """How many words of ``a`` and ``b`` continue a passage, its common and changed shingles then, and whether the words ran out.
 
     A word that is changed, added or left out is passed over where a whole shingle agrees behind it and
     the passage up to the next difference is still similar enough.
     """
+    ran_out = False
 
     def run(i: int, j: int) -> int:
+        nonlocal ran_out
         n = 0
         while i + n < len(a) and j + n < len(b) and a[i + n] == b[j + n]:
             n += 1
+        ran_out |= i + n >= len(a) or j + n >= len(b)
         return n
 
     i = j = run(0, 0)
@@ -293,33 +366,49 @@ def agreement(a: list[int], b: list[int], common: int, changed: int, similarity:
         n, skip_a, skip_b = max((run(i + x, j + y), x, y) for x, y in ((1, 1), (1, 0), (0, 1)))
         more, broken = common + n - SHINGLE + 1, changed + 2 * (SHINGLE - 1) + skip_a + skip_b
         if n < SHINGLE or more < similarity * (more + broken):
-            return i, j, common, changed
+            return i, j, common, changed, ran_out
         i, j, common, changed = i + skip_a + n, j + skip_b + n, more, broken
 
 
 def widened(docs: DataFrame, copied: DataFrame, similarity: float) -> DataFrame:
-    """The copied stretches with both bounds moved outwards as far as the texts agree."""
+    """The copied stretches with both bounds moved outwards as far as the texts agree.
+
+    Texts are compared ``AROUND`` words at a time. The few stretches that agree to the end of these words
+    are taken further in the next pass, with four times as many words up to ``16 * AROUND``.
+    """
     columns = copied.columns
+    going_on = copied.selectExpr("*", f"least(end - start, source_end - source_start) - {SHINGLE - 1} as common", "0L as changed", "true as open")
+    wide = going_on.schema
+    done, around = [], AROUND
+    while True:
 
-    def widen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            moved = []
-            for row in batch.itertuples(index=False):
-                common = min(row.end - row.start, row.source_end - row.source_start) - SHINGLE + 1
-                after, source_after, common, changed = agreement(row.after.tolist(), row.source_after.tolist(), common, 0, similarity)
-                before, source_before, _, _ = agreement(row.before.tolist(), row.source_before.tolist(), common, changed, similarity)
-                moved.append((row.start - before, row.end + after, row.source_start - source_before, row.source_end + source_after))
-            bounds = ["start", "end", "source_start", "source_end"]
-            batch[bounds] = np.array(moved, np.int64).reshape(-1, 4)
-            batch["doc_id"], batch["source_doc_id"] = batch["doc_id"].astype("Int64"), batch["source_doc_id"].astype("Int64")
-            yield batch[columns]
-
-    sources = copied.selectExpr("source_text_id as text_id", "source_start as start", "source_end as end")
-    around = materialize(surroundings(docs, copied.select("text_id", "start", "end").union(sources)), "passage_surroundings")
-    around = small_side(around, 50_000)
-    of_source = around.toDF("source_text_id", "source_start", "source_end", "source_before", "source_after")
-    both = copied.join(around, ["text_id", "start", "end"]).join(of_source, ["source_text_id", "source_start", "source_end"])
-    return both.mapInPandas(widen, copied.schema)
+        def widen(batches: Iterator[pd.DataFrame], around=around) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                moved = []
+                for row in batch.itertuples(index=False):
+                    state, bounds, more = (row.common, row.changed), [], False
+                    for here, there in ((row.after, row.source_after), (row.before, row.source_before)):
+                        i, j, *state, ran_out = agreement(here.tolist(), there.tolist(), *state, similarity)
+                        bounds += [i, j]
+                        # Words also run out where a text ends; then a further pass finds none.
+                        more |= ran_out and i + j > 0 and around in (len(here), len(there))
+                    after, source_after, before, source_before = bounds
+                    moved.append((row.start - before, row.end + after, row.source_start - source_before, row.source_end + source_after, *state, more))
+                names = ["start", "end", "source_start", "source_end", "common", "changed", "open"]
+                batch[names] = pd.DataFrame(moved, columns=names, index=batch.index)
+                batch["doc_id"], batch["source_doc_id"] = batch["doc_id"].astype("Int64"), batch["source_doc_id"].astype("Int64")
+                yield batch[wide.names]
+
+        sources = going_on.selectExpr("source_text_id as text_id", "source_start as start", "source_end as end")
+        words = materialize(surroundings(docs, going_on.select("text_id", "start", "end").union(sources), around), "passage_surroundings")
+        words = small_side(words, 50_000)
+        of_source = words.toDF("source_text_id", "source_start", "source_end", "source_before", "source_after")
+        both = going_on.join(words, ["text_id", "start", "end"]).join(of_source, ["source_text_id", "source_start", "source_end"])
+        passed = materialize(both.mapInPandas(widen, wide), "passage_widened")
+        done.append(passed.where("not open").select(columns))
+        going_on, around = passed.where("open"), min(4 * around, 16 * AROUND)
+        if not going_on.limit(1).count():
+            return reduce(DataFrame.union, done)
 
 
 def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -329,7 +418,9 @@ def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     copies, ``copies`` counts them all and ``removed`` is false for the one that stays. A text that only
     goes on repeating a word or phrase is not a copy of itself.
     """
-    found = materialize(find_paragraphs(docs), "passages")
+    bands = n_bands(similarity)
+    blocks = value_filter(materialize(recurring(docs, bands), "passage_values"))
+    found = materialize(find_paragraphs(docs, bands, blocks), "passages")
     components = connected_components(links(found, similarity))
     repeated = found.groupBy("paragraph").count().where("count > 1").select("paragraph")
     # Exact copies are also classes of their own, as they show exactly which words face each other.

@@ -61,7 +61,7 @@ def _hashes(codes: np.ndarray) -> np.ndarray:
     return (codes * _powers(codes.shape[1])[:-1][::-1]).sum(axis=1, dtype=np.uint64)
 
 
-def _block_and_bits(hashes: np.ndarray, n_blocks: int) -> tuple[np.ndarray, np.ndarray]:
+def block_and_bits(hashes: np.ndarray, n_blocks: int) -> tuple[np.ndarray, np.ndarray]:
     """The block of a filter in which each hash is looked up, and the bits that must be set there."""
     x = hashes * np.uint64(0xBF58476D1CE4E5B9)
     x ^= x >> np.uint64(32)
@@ -93,7 +93,7 @@ def _filters(vocabulary: DataFrame, sizes: dict[int, int], portion: dict[int, tu
     def bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for length, some in batch.groupby("length")["word"]:
-                block, mask = _block_and_bits(_hashes(_codes(some.tolist())), blocks[length])
+                block, mask = block_and_bits(_hashes(_codes(some.tolist())), blocks[length])
                 yield pd.DataFrame({"length": length, "block": block.astype(np.int64), "bits": mask.view(np.int64)})
 
     chosen = F.lit(False)
@@ -120,7 +120,7 @@ def _edits(words: list[str], filters: dict[int, np.ndarray], letters: np.ndarray
     if length in filters:
         for at in range(length):
             changed = whole[:, None] + (letters - codes[:, at, None]) * powers[length - 1 - at]
-            block, bits = _block_and_bits(changed, len(filters[length]))
+            block, bits = block_and_bits(changed, len(filters[length]))
             hit = ((filters[length][block] & bits) == bits) & (letters > codes[:, at, None])
             for row, letter in np.argwhere(hit):
                 yield row, words[row][:at] + chr(letters[letter]) + words[row][at + 1 :]
@@ -131,7 +131,7 @@ def _edits(words: list[str], filters: dict[int, np.ndarray], letters: np.ndarray
             head -= codes[:, at] * powers[length - 1 - at]
             shorter = head * np.uint64(pow(_BASE, -1, 2**64)) + tail
             tail += codes[:, at] * powers[length - 1 - at]
-            block, bits = _block_and_bits(shorter, len(filters[length - 1]))
+            block, bits = block_and_bits(shorter, len(filters[length - 1]))
             again = codes[:, at] == codes[:, at + 1] if at + 1 < length else np.zeros(n, bool)  # the same deletion as the one before
             for row in np.flatnonzero(((filters[length - 1][block] & bits) == bits) & ~again):
                 yield row, words[row][:at] + words[row][at + 1 :]
