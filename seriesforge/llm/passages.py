@@ -31,6 +31,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from seriesforge.llm.components import connected_components
 from seriesforge.llm.gray_index import joined
@@ -287,15 +288,15 @@ def places(found: DataFrame) -> DataFrame:
     )
 
 
-def joined_stretches(copied: DataFrame, *along: str) -> DataFrame:
-    """Copied stretches with those that overlap and agree on ``along`` made one."""
+def joined_stretches(copied: DataFrame, *along: str, more: tuple[Column, ...] = ()) -> DataFrame:
+    """Copied stretches with those that overlap and agree on ``along`` made one, and ``more`` aggregates of their parts."""
     order = Window.partitionBy("text_id", "source_text_id", *along).orderBy("start", "end")
     apart = F.coalesce(F.col("start") >= F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(False))
     return (
         copied.withColumn("apart", apart.cast("int"))
         .withColumn("stretch", F.sum("apart").over(order))
         .groupBy("doc_id", "text_id", "source_doc_id", "source_text_id", *along, "stretch")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("source_start").alias("source_start"), F.max("source_end").alias("source_end"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("source_start").alias("source_start"), F.max("source_end").alias("source_end"), *more)
         .drop(*along, "stretch")
     )
 
@@ -373,12 +374,13 @@ def agreement(a: list[int], b: list[int], common: int, changed: int, similarity:
 def widened(docs: DataFrame, copied: DataFrame, similarity: float) -> DataFrame:
     """The copied stretches with both bounds moved outwards as far as the texts agree.
 
-    Texts are compared ``AROUND`` words at a time. The few stretches that agree to the end of these words
-    are taken further in the next pass, with four times as many words up to ``16 * AROUND``.
+    Texts are compared ``AROUND`` words at a time. Stretches that meet are joined, and the few that agree to the end
+    of these words are taken further in the next pass, with four times as many words up to ``16 * AROUND``.
     """
     columns = copied.columns
-    going_on = copied.selectExpr("*", f"least(end - start, source_end - source_start) - {SHINGLE - 1} as common", "0L as changed", "true as open")
-    wide = going_on.schema
+    going_on = copied.selectExpr("*", f"least(end - start, source_end - source_start) - {SHINGLE - 1} as common", "0L as changed")
+    wide = StructType(going_on.schema.fields + [StructField("ends", BooleanType()), StructField("begins", BooleanType())])
+    last, first = F.max(F.struct("end", (~F.col("ends")).alias("goes_on"), "common", "changed")).alias("last"), F.min(F.struct("start", "begins")).alias("first")
     done, around = [], AROUND
     while True:
 
@@ -386,15 +388,15 @@ def widened(docs: DataFrame, copied: DataFrame, similarity: float) -> DataFrame:
             for batch in batches:
                 moved = []
                 for row in batch.itertuples(index=False):
-                    state, bounds, more = (row.common, row.changed), [], False
+                    state, bounds, closed = (row.common, row.changed), [], []
                     for here, there in ((row.after, row.source_after), (row.before, row.source_before)):
                         i, j, *state, ran_out = agreement(here.tolist(), there.tolist(), *state, similarity)
                         bounds += [i, j]
                         # Words also run out where a text ends; then a further pass finds none.
-                        more |= ran_out and i + j > 0 and around in (len(here), len(there))
+                        closed.append(not (ran_out and i + j > 0 and around in (len(here), len(there))))
                     after, source_after, before, source_before = bounds
-                    moved.append((row.start - before, row.end + after, row.source_start - source_before, row.source_end + source_after, *state, more))
-                names = ["start", "end", "source_start", "source_end", "common", "changed", "open"]
+                    moved.append((row.start - before, row.end + after, row.source_start - source_before, row.source_end + source_after, *state, *closed))
+                names = ["start", "end", "source_start", "source_end", "common", "changed", "ends", "begins"]
                 batch[names] = pd.DataFrame(moved, columns=names, index=batch.index)
                 batch["doc_id"], batch["source_doc_id"] = batch["doc_id"].astype("Int64"), batch["source_doc_id"].astype("Int64")
                 yield batch[wide.names]
@@ -404,9 +406,10 @@ def widened(docs: DataFrame, copied: DataFrame, similarity: float) -> DataFrame:
         words = small_side(words, 50_000)
         of_source = words.toDF("source_text_id", "source_start", "source_end", "source_before", "source_after")
         both = going_on.join(words, ["text_id", "start", "end"]).join(of_source, ["source_text_id", "source_start", "source_end"])
-        passed = materialize(both.mapInPandas(widen, wide), "passage_widened")
+        passed = joined_stretches(both.mapInPandas(widen, wide), more=(last, first))
+        passed = materialize(passed.selectExpr(*columns, "last.common", "last.changed", "last.goes_on or not first.begins as open"), "passage_widened")
         done.append(passed.where("not open").select(columns))
-        going_on, around = passed.where("open"), min(4 * around, 16 * AROUND)
+        going_on, around = passed.where("open").drop("open"), min(4 * around, 16 * AROUND)
         if not going_on.limit(1).count():
             return reduce(DataFrame.union, done)
 
