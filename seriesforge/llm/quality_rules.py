@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from seriesforge.llm.quality_stats import FIELDS, stats
 from seriesforge.llm.tables import packed, read_table
+from seriesforge.plans.workspace import materialize
 
 TRAINING_ROWS = 20_000
 MIN_PRECISION = 0.9
@@ -145,7 +146,9 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> list
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(rows)
     )
-    measured = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", stats(F.col("text")).alias("s"))
+    # Stored first, as the filter on the statistics would else be moved below the join and measure every document.
+    examples = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "quality_examples")
+    measured = examples.select("doc_id", "quality", stats(F.col("text")).alias("s"))
     table = (
         measured.where(~below_floor(F.col("s")))
         .groupBy("doc_id", "quality")
