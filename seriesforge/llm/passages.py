@@ -168,9 +168,14 @@ def value_filter(values: DataFrame, most: int = FILTER_VALUES) -> np.ndarray | N
             block, mask = block_and_bits(batch["value"].to_numpy(np.int64).view(np.uint64), n_blocks)
             yield pd.DataFrame({"block": block.astype(np.int64), "bits": mask.view(np.int64)})
 
-    found = values.mapInPandas(bits, "block long, bits long").groupBy("block").agg(F.bit_or("bits").alias("bits")).toPandas()
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"block": [batch["block"].to_numpy(np.int64).tobytes()], "bits": [batch["bits"].to_numpy(np.int64).tobytes()]})
+
+    found = values.mapInPandas(bits, "block long, bits long").groupBy("block").agg(F.bit_or("bits").alias("bits"))
     blocks = np.zeros(n_blocks, np.uint64)
-    blocks[found["block"].to_numpy()] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    for row in found.mapInPandas(packed, "block binary, bits binary").collect():  # a row for each block would take many times the memory
+        blocks[np.frombuffer(row.block, np.int64)] = np.frombuffer(row.bits, np.uint64)
     return blocks
 
 
