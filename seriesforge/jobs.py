@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesforge import schemas
-from seriesforge.operators import analytics, approx, audit, ingest, json_profile, modeling, monthly, prices, refine, reports, seasonality, vintages
-from seriesforge.plans import compaction, daily, incremental, landing, layers, yearly
+from seriesforge.operators import analytics, approx, audit, ingest, json_profile, leading, modeling, monthly, prices, refine, reports, seasonality, vintages
+from seriesforge.plans import compaction, daily, incremental, landing, layers, withdrawal, yearly
 from seriesforge.plans.workspace import materialize, run_dir
 from seriesforge.sources.layers import read_layer, write_layer
 from seriesforge.sources.tables import read_table
@@ -28,6 +28,8 @@ INCREMENTAL_CUTOFF = _dt.date(2021, 1, 1)
 YEARLY_CUTOFF = _dt.date(2025, 1, 1)
 TREND_SERIES = "21"
 STALE_DAYS = 60
+FAULTY_SOURCE = "MIRROR-API"
+FAULTY_RUNS = (_dt.date(2018, 1, 1), _dt.date(2025, 12, 31))
 
 
 def _envelopes(spark, data_dir) -> DataFrame:
@@ -104,6 +106,14 @@ def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return compaction.compact_bronze(spark, _envelopes(spark, data_dir), run_dir(spark, "compact_bronze"))
 
 
+def withdraw_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every observation affected by taking back the faulty runs of one source."""
+    root = run_dir(spark, "withdraw_runs")
+    envelopes = _envelopes(spark, data_dir)
+    silver = layers.write_silver(spark, envelopes, f"{root}/before")
+    return withdrawal.withdraw_runs(spark, envelopes, silver, f"{root}/after", FAULTY_SOURCE, *FAULTY_RUNS)
+
+
 # Silver and gold --------------------------------------------------------------------------------
 
 
@@ -272,6 +282,14 @@ def constant_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.constant_prices(materialize(_gold(spark, data_dir), "constant_prices"), _catalog(spark, data_dir))
 
 
+def convert_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prices.convert_currency(materialize(_silver(spark, data_dir), "convert_currency"), _catalog(spark, data_dir))
+
+
+def leading_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    return leading.leading_indicators(materialize(_gold(spark, data_dir), "leading_indicators"))
+
+
 def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonality.seasonal_adjustment(_gold(spark, data_dir))
 

@@ -1,19 +1,22 @@
-"""Compounding of monthly percentage series: accumulated rates and prices of one base month."""
+"""Values made comparable: accumulated rates, prices of one base month, and dollars in local currency."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesforge.functions.parsing import is_finite, month_from_index, month_index
 from seriesforge.operators.monthly import GOLD_SQL
+from seriesforge.operators.refine import SILVER_SQL
 
 MONTHLY_PERCENT_UNITS = ("% no mês", "% a.m.")
 MONEY_UNITS = ("R$", "R$ milhões")
 INFLATION_SERIES = "0189"
+DOLLAR_UNITS = ("US$ milhões",)
+EXCHANGE_SERIES = "21"
 
 
-def _listed(gold: DataFrame, catalog: DataFrame, units) -> DataFrame:
-    """The gold rows of the series that the catalog lists with one of ``units``."""
-    return gold.join(catalog.where(F.col("unit").isin(*units)).select("series_id"), "series_id", "left_semi")
+def _listed(rows: DataFrame, catalog: DataFrame, units) -> DataFrame:
+    """The rows of the series that the catalog lists with one of ``units``."""
+    return rows.join(catalog.where(F.col("unit").isin(*units)).select("series_id"), "series_id", "left_semi")
 
 
 def _growth(rate: str):
@@ -71,6 +74,29 @@ def constant_prices(gold: DataFrame, catalog: DataFrame, inflation_series: str =
     )
 
 
+def known_rates(silver: DataFrame, exchange_series: str = EXCHANGE_SERIES) -> DataFrame:
+    """``obs_date, rate_date, rate``: the latest exchange rate on or before every date in ``silver``.
+
+    Only finite rates above zero count. The running last value goes over one row per calendar day, however
+    many series there are.
+    """
+    is_rate = (F.col("series_id") == exchange_series) & is_finite("value") & (F.col("value") > 0)
+    days = silver.groupBy("obs_date").agg(F.max(F.when(is_rate, F.struct(F.col("obs_date").alias("rate_date"), F.col("value").alias("rate")))).alias("rate"))
+    so_far = Window.orderBy("obs_date").rowsBetween(Window.unboundedPreceding, 0)
+    return days.select("obs_date", F.last("rate", ignorenulls=True).over(so_far).alias("rate")).select("obs_date", "rate.*")
+
+
+def convert_currency(silver: DataFrame, catalog: DataFrame, exchange_series: str = EXCHANGE_SERIES) -> DataFrame:
+    """Every observation of the dollar series in local currency, at the rate known on its date.
+
+    A date before the first rate has nulls; a later rate is never used.
+    """
+    dollars = _listed(silver, catalog, DOLLAR_UNITS)
+    return dollars.join(known_rates(silver, exchange_series), "obs_date").select(
+        "series_id", "obs_date", "value", "rate_date", "rate", (F.col("value") * F.col("rate")).alias("local_value")
+    )
+
+
 # Expected results in DuckDB SQL over the landed tables, used to test the operators above.
 
 _MONTH_NUMBER = "CAST(month[1:4] AS INTEGER) * 12 + CAST(month[6:7] AS INTEGER)"
@@ -97,3 +123,11 @@ FROM g JOIN b ON g.num <= base LEFT JOIN r ON r.num > g.num
 WHERE g.series_id IN (SELECT series_id FROM series_catalog WHERE unit IN ('R$', 'R$ milhões'))
 GROUP BY g.series_id, g.month, base_month, g.avg_value, base, g.num
 """
+
+CONVERT_CURRENCY_SQL = f"""
+WITH s AS ({SILVER_SQL}),
+r AS (SELECT obs_date AS rate_date, value AS rate FROM s WHERE series_id = '21' AND isfinite(value) AND value > 0)
+SELECT series_id, obs_date, value, rate_date, rate, value * rate AS local_value
+FROM (SELECT * FROM s WHERE series_id IN (SELECT series_id FROM series_catalog WHERE unit = 'US$ milhões')) d
+ASOF LEFT JOIN r ON d.obs_date >= r.rate_date
+"""

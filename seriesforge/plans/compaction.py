@@ -36,6 +36,14 @@ def fetches_in_use(envelopes: DataFrame) -> DataFrame:
     return fetches.select("fetch_id", "series_id", "run_date", n.alias("n_current"), (n > 0).alias("kept"))
 
 
+def require_equal(silver: DataFrame, rebuilt: DataFrame, otherwise: str) -> None:
+    """Fail with the message ``otherwise`` unless two silver tables have the same rows."""
+    both = silver.union(rebuilt)
+    # Each side holds a row once, so any that differs is left with a count of one.
+    if both.groupBy(*both.columns).count().where("count <> 2").limit(1).count():
+        raise RuntimeError(otherwise)
+
+
 def compact_bronze(spark: SparkSession, envelopes: DataFrame, root: str) -> DataFrame:
     """Write the envelopes that silver needs to ``root/kept`` and the others to ``root/archived``; return the split.
 
@@ -48,10 +56,7 @@ def compact_bronze(spark: SparkSession, envelopes: DataFrame, root: str) -> Data
         chosen = used.where(F.col("kept") == kept).select("fetch_id")
         write_layer(envelopes.join(chosen, "fetch_id", "left_semi").select(*envelopes.columns), f"{root}/{name}", partition_by=())
     stored = read_layer(spark, f"{root}/kept", schemas.BRONZE_ENVELOPES)
-    # Both sides count each silver row once, so any that differs is left with a count of one.
-    both = refine_silver(envelopes).union(refine_silver(stored))
-    if both.groupBy(*both.columns).count().where("count <> 2").limit(1).count():
-        raise RuntimeError(f"silver from {root}/kept differs from silver over all fetches")
+    require_equal(refine_silver(envelopes), refine_silver(stored), f"silver from {root}/kept differs from silver over all fetches")
     return used
 
 

@@ -5,8 +5,8 @@ import os
 import pytest
 
 from seriesforge import jobs
-from seriesforge.operators import analytics, audit, ingest, json_profile, monthly, prices, refine, reports, vintages
-from seriesforge.plans import compaction, yearly
+from seriesforge.operators import analytics, audit, ingest, json_profile, leading, monthly, prices, refine, reports, vintages
+from seriesforge.plans import compaction, withdrawal, yearly
 from tests.compare import duckdb_rows, mismatches
 from tests.conftest import data_root
 
@@ -64,6 +64,9 @@ EXPECTED_SQL = {
     "update_silver_by_year": yearly.UPDATE_SILVER_BY_YEAR_SQL,
     "accumulated_rates": prices.ACCUMULATED_RATES_SQL,
     "constant_prices": prices.CONSTANT_PRICES_SQL,
+    "convert_currency": prices.CONVERT_CURRENCY_SQL,
+    "leading_indicators": leading.LEADING_INDICATORS_SQL,
+    "withdraw_runs": withdrawal.WITHDRAW_RUNS_SQL.format(source=jobs.FAULTY_SOURCE, first=jobs.FAULTY_RUNS[0], last=jobs.FAULTY_RUNS[1]),
     "refresh_layers": monthly.GOLD_SQL,
     "incremental_refresh": monthly.GOLD_SQL,
 }
