@@ -1,9 +1,15 @@
 """Partitioned tables written by the tasks: one file per folder, replaced in place."""
 
+import datetime as dt
 import glob
 import os
 
-from seriesforge.sources.layers import write_layer
+from pyspark.sql import functions as F
+
+from seriesforge import schemas
+from seriesforge.plans.journal import open_merges
+from seriesforge.sources.layers import read_layer, write_layer
+from seriesforge.streaming.silver import stream_gold_update
 
 SCHEMA = "series_id string, day int, value double"
 
@@ -31,3 +37,16 @@ def test_partitions_of_another_writer_are_replaced(spark, scratch):
     spark.createDataFrame([("21", 1, 1.0), ("7", 1, 2.0)], SCHEMA).write.partitionBy("series_id").parquet(path)
     write_layer(spark.createDataFrame([("21", 2, 3.0)], SCHEMA), path, replace="partitions")
     assert _table(spark, path) == [("21", 2, 3.0), ("7", 1, 2.0)]
+
+
+def test_long_catch_up_rewrites_the_layers_few_times(spark, scratch):
+    landing, root = f"{scratch}/landing", f"{scratch}/layers"
+    for n in range(6):
+        day = dt.date(2024, n + 1, 1)
+        row = (n, "21", day, "TEST", 1, [(f"{day:%d/%m/%Y}", str(n + 1))], dt.datetime(2024, n + 1, 2))
+        spark.createDataFrame([row], schemas.BRONZE_ENVELOPES).coalesce(1).write.mode("append").parquet(landing)
+    gold = stream_gold_update(spark, landing, root, batch_bytes=1)
+    assert [r.avg_value for r in gold.orderBy("month").collect()] == [1.0, 2.0, 3.0, 4.0, 5.0, 6.0]
+    merges = read_layer(spark, f"{root}/_journal", schemas.MERGE_JOURNAL).where(F.col("finished")).count()
+    assert merges == 3
+    assert open_merges(spark, f"{root}/_arrivals") == []
