@@ -50,3 +50,14 @@ def test_long_catch_up_rewrites_the_layers_few_times(spark, scratch):
     merges = read_layer(spark, f"{root}/_journal", schemas.MERGE_JOURNAL).where(F.col("finished")).count()
     assert merges == 3
     assert open_merges(spark, f"{root}/_arrivals") == []
+
+
+def test_current_state_is_stored_by_series_and_run_date(spark, scratch):
+    path = os.path.join(scratch, "state")
+    day, landed = dt.date(2024, 5, 1), dt.datetime(2024, 5, 1, 12)
+    rows = [(1, "0189", day, "TEST", 1, [("30/04/2024", None)], landed), (2, "189", day, "TEST", 0, None, landed)]
+    state = spark.createDataFrame(rows, schemas.BRONZE_ENVELOPES)
+    write_layer(state, path, partition_by=("series_id", "run_date"), replace="partitions")
+    files = {os.path.relpath(f, path) for f in glob.glob(f"{path}/*/*/*")}
+    assert files == {f"series_id={s}/run_date=2024-05-01/part-0.parquet" for s in ("0189", "189")}
+    assert read_layer(spark, path, schemas.BRONZE_ENVELOPES).orderBy("fetch_id").collect() == state.orderBy("fetch_id").collect()
