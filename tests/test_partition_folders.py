@@ -7,9 +7,9 @@ import os
 from pyspark.sql import functions as F
 
 from seriesforge import schemas
-from seriesforge.plans.journal import open_merges
+from seriesforge.plans.journal import note, open_merges
 from seriesforge.sources.layers import read_layer, write_layer
-from seriesforge.streaming.silver import stream_gold_update
+from seriesforge.streaming.silver import stream_gold_update, stream_silver_upsert
 
 SCHEMA = "series_id string, day int, value double"
 
@@ -61,3 +61,15 @@ def test_current_state_is_stored_by_series_and_run_date(spark, scratch):
     files = {os.path.relpath(f, path) for f in glob.glob(f"{path}/*/*/*")}
     assert files == {f"series_id={s}/run_date=2024-05-01/part-0.parquet" for s in ("0189", "189")}
     assert read_layer(spark, path, schemas.BRONZE_ENVELOPES).orderBy("fetch_id").collect() == state.orderBy("fetch_id").collect()
+
+
+def test_silver_takes_along_batches_that_a_stopped_run_left(spark, scratch):
+    landing, root = f"{scratch}/landing", f"{scratch}/layers"
+    day = dt.date(2024, 5, 2)
+    row = (1, "21", day, "TEST", 1, [("01/05/2024", "2.5")], dt.datetime(2024, 5, 2))
+    spark.createDataFrame([row], schemas.BRONZE_ENVELOPES).write.parquet(landing)
+    left = [("0189", "TEST", dt.date(2024, 5, 1), 7.0, day)]
+    spark.createDataFrame(left, schemas.SILVER).write.parquet(f"{root}/_arrivals/batch-0-left")
+    note(spark, f"{root}/_arrivals", [f"{root}/_arrivals/batch-0-left"], False)
+    silver = stream_silver_upsert(spark, landing, root)
+    assert {(r.series_id, r.value) for r in silver.collect()} == {("21", 2.5), ("0189", 7.0)}
