@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # A point date is exactly two-digit day, two-digit month and four-digit year, nothing around it. The
 # calendar has no year 0000.
-DATE_TEXT_PATTERN = r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}$"
+DATE_TEXT_PATTERN = r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
 DATE_TEXT_FORMAT = "dd/MM/yyyy"
 
 # A point value is dot-decimal or exponent notation, or the words NaN and Infinity, optionally
@@ -25,9 +25,13 @@ def _col(c) -> Column:
 
 
 def parse_obs_date(text) -> Column:
-    """``dd/MM/yyyy`` text to a date; null unless it is a real calendar date in that exact form."""
+    """``dd/MM/yyyy`` text to a date; null unless it is a real calendar date in that exact form.
+
+    The date is put together in ISO order and cast, which takes a fraction of the time of a format.
+    """
     c = _col(text)
-    return F.when(c.rlike(DATE_TEXT_PATTERN), F.try_to_date(c, DATE_TEXT_FORMAT))
+    iso = F.concat_ws("-", F.substring(c, 7, 4), F.substring(c, 4, 2), F.substring(c, 1, 2))
+    return F.when(c.rlike(DATE_TEXT_PATTERN), iso.try_cast("date"))
 
 
 def parse_value(text) -> Column:

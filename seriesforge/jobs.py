@@ -333,7 +333,7 @@ def build_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_release_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vintages.first_release_values(_points(spark, data_dir))
+    return vintages.first_release_values(refine.distinct_points(_envelopes(spark, data_dir), F.min))
 
 
 def revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:

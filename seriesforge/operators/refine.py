@@ -93,14 +93,26 @@ def clean_observations(points: DataFrame, keep: str = "latest") -> DataFrame:
     raise ValueError(f"keep must be 'latest' or 'any', not {keep!r}")
 
 
-def refine_silver(bronze: DataFrame, keep: str = "latest") -> DataFrame:
-    """Silver from bronze envelopes: one clean observation per (series_id, obs_date).
+def distinct_points(bronze: DataFrame, run=F.max) -> DataFrame:
+    """Every different landed text of a series and source as one typed row, with the latest run that landed it.
 
-    Overlapping windows land the same texts many times. They are grouped first, each with its latest run,
-    so that every text is parsed once and few rows are shuffled.
+    Overlapping windows land the same texts many times. They are grouped first, so that every text is parsed
+    once and few rows are shuffled or sorted. ``run=F.min`` keeps the earliest run instead. Landings without a run
+    date are rows of their own.
     """
-    texts = explode_points(bronze).groupBy("series_id", "source", "date_text", "value_text").agg(F.max("run_date").alias("run_date"))
-    return clean_observations(_typed(texts), keep=keep)
+    texts = (
+        explode_points(bronze)
+        .groupBy("series_id", "source", "date_text", "value_text", F.isnull("run_date").alias("_no_run"))
+        .agg(run("run_date").alias("run_date"), F.count(F.lit(1)).alias("_landed"))
+    )
+    # A condition on grouped texts alone would be moved below the grouping, where it parses every landed point.
+    grouped = F.col("_landed") > 0
+    return _typed(texts.withColumn("date_text", F.when(grouped, F.col("date_text"))).withColumn("value_text", F.when(grouped, F.col("value_text"))))
+
+
+def refine_silver(bronze: DataFrame, keep: str = "latest") -> DataFrame:
+    """Silver from bronze envelopes: one clean observation per (series_id, obs_date)."""
+    return clean_observations(distinct_points(bronze), keep=keep)
 
 
 def rejected_points(envelopes: DataFrame) -> DataFrame:
