@@ -357,7 +357,7 @@ def gold_changes_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vintages.source_disagreements(_points(spark, data_dir))
+    return vintages.source_disagreements(refine.flatten_points(vintages.from_several_sources(_envelopes(spark, data_dir))))
 
 
 # Ingest -----------------------------------------------------------------------------------------

@@ -214,12 +214,22 @@ def current_at(versions: DataFrame, as_of) -> DataFrame:
     return versions.where((F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day))).select(*KEY, "value")
 
 
+def from_several_sources(envelopes: DataFrame) -> DataFrame:
+    """The envelopes of those series and run dates that more than one source answered; no others can disagree."""
+    answered = envelopes.select(F.col("series_id").alias("_series"), F.col("run_date").alias("_run"), "source").distinct()
+    several = answered.groupBy("_series", "_run").agg(F.count("source").alias("_n")).where("_n >= 2")
+    return envelopes.join(several, F.col("series_id").eqNullSafe(F.col("_series")) & F.col("run_date").eqNullSafe(F.col("_run")), "left_semi")
+
+
 def source_disagreements(points: DataFrame) -> DataFrame:
-    """Observations for which different sources answered different values in the same run."""
+    """Observations for which different sources answered different values in the same run.
+
+    The sources and values of one observation and run are gathered as two small sets, so each point is shuffled once.
+    """
     valid = points.where(F.col("obs_date").isNotNull() & F.col("value").isNotNull())
     out = valid.groupBy("series_id", "obs_date", "run_date").agg(
-        F.countDistinct("source").alias("n_sources"),
-        F.countDistinct(_normalized("value")).alias("n_values"),
+        F.size(F.collect_set("source")).cast("long").alias("n_sources"),
+        F.size(F.collect_set(_normalized("value"))).cast("long").alias("n_values"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     )
