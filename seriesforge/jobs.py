@@ -291,7 +291,7 @@ def leading_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seasonality.seasonal_adjustment(_gold(spark, data_dir))
+    return seasonality.seasonal_adjustment(materialize(_gold(spark, data_dir), "seasonal_adjustment"))
 
 
 def changepoint_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import math
 
-from seriesforge import schemas
+from seriesforge import jobs, schemas
 from seriesforge.operators.seasonality import changepoint_detection, seasonal_adjustment
+from tests.fixtures import envelopes
 
 
 def _gold(spark, series):
@@ -37,3 +38,10 @@ def test_changepoint_finds_one_level_shift_and_one_volatility_shift(spark):
     assert lvl == [("2018-11", "level")]
     vol = [r.month for r in found if r.series_id == "vol" and r.kind == "volatility"]
     assert vol == ["2019-01"]
+
+
+def test_seasonal_adjustment_reads_the_landed_table_once(spark, scratch):
+    envelopes(spark).write.parquet(f"{scratch}/bronze_envelopes.parquet")
+    adjusted = jobs.seasonal_adjustment(spark, scratch)
+    assert not [f for f in adjusted.inputFiles() if "bronze_envelopes" in f]
+    assert adjusted.count() == 10
