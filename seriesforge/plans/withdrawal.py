@@ -1,8 +1,8 @@
 """Takes back faulty ingest runs: their envelopes go to quarantine and silver returns to what the other runs say.
 
 Only observations whose silver row came from a withdrawn run can change, since removing points that had
-already lost to another leaves the winner in place. Those are looked up again in the remaining envelopes of
-their series; all other rows are carried over as they are.
+already lost to another leaves the winner in place. Those are looked up in silver rebuilt from the remaining
+envelopes; all other rows are carried over as they are, and the whole is then checked against the rebuilt table.
 """
 
 import datetime as dt
@@ -23,14 +23,13 @@ def from_runs(source: str, first: dt.date, last: dt.date) -> Column:
     return F.coalesce((F.col("source") == source) & F.col("run_date").between(first, last), F.lit(False))
 
 
-def restored_observations(silver: DataFrame, remaining: DataFrame, withdrawn: Column) -> DataFrame:
-    """One row per silver row of a withdrawn run, with what the ``remaining`` envelopes say instead.
+def restored_observations(silver: DataFrame, rebuilt: DataFrame, withdrawn: Column) -> DataFrame:
+    """One row per silver row of a withdrawn run, with what silver ``rebuilt`` from the other runs says instead.
 
     ``change`` is ``delete`` without any remaining value, ``update`` when the value differs, else ``same``.
     """
     old = silver.where(withdrawn).select(*KEY, F.col("value").alias("old_value"), F.col("run_date").alias("old_run_date"))
-    series = old.select("series_id").distinct()
-    new = refine_silver(remaining.join(series, "series_id", "left_semi")).select(
+    new = rebuilt.select(
         *KEY, F.col("source").alias("new_source"), F.col("value").alias("new_value"), F.col("run_date").alias("new_run_date")
     )
     change = F.when(F.col("new_run_date").isNull(), "delete").when(F.col("old_value") != F.col("new_value"), "update").otherwise("same")
@@ -53,14 +52,14 @@ def withdraw_runs(
     write_layer(envelopes.where(withdrawn), paths["quarantine"], partition_by=())
     write_layer(envelopes.where(~withdrawn), paths["bronze"], partition_by=())
     remaining = read_layer(spark, paths["bronze"], schemas.BRONZE_ENVELOPES)
-    affected = materialize(restored_observations(silver, remaining, withdrawn), "withdrawn_observations")
+    rebuilt = materialize(refine_silver(remaining), "silver_without_withdrawn")
+    affected = materialize(restored_observations(silver, rebuilt, withdrawn), "withdrawn_observations")
     restored = affected.where("change <> 'delete'").select(
         "series_id", F.col("new_source").alias("source"), "obs_date", F.col("new_value").alias("value"), F.col("new_run_date").alias("run_date")
     )
     write_layer(silver.where(~withdrawn).unionByName(restored), paths["silver"], sort_by=("obs_date",))
     corrected = read_layer(spark, paths["silver"], schemas.SILVER)
-    rebuilt = refine_silver(remaining).select(*corrected.columns)
-    require_equal(corrected, rebuilt, f"silver in {paths['silver']} differs from a rebuild without the withdrawn runs")
+    require_equal(corrected, rebuilt.select(*corrected.columns), f"silver in {paths['silver']} differs from a rebuild without the withdrawn runs")
     write_gold(spark, corrected, root)
     return affected.drop("new_source")
 
