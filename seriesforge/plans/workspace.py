@@ -32,7 +32,7 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/seriesforge/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared folder and return it read back.
 
     For an intermediate that several branches of one job consume (silver feeding both the latest
@@ -41,5 +41,5 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{run_dir(spark, name)}/table"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", compression).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

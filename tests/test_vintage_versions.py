@@ -73,3 +73,18 @@ def test_every_fetch_is_either_kept_or_archived_and_kept_ones_give_all_of_silver
     assert kept.join(archived, "fetch_id").count() == 0
     missing, unexpected = mismatches(refine.refine_silver(kept).collect(), silver.collect())
     assert not missing and not unexpected
+
+
+def test_rows_of_a_repeated_landing_go_to_the_last_fetch_that_holds_them(spark, scratch):
+    day = D(2024, 2, 5)
+    envelopes = landed(spark, [("11", day, {1: "1.0", 2: "2.0"}), ("11", day, {2: "2.0", 3: "bad"}), ("11", day, {1: "0.5"}), ("12", day, {1: "1.0"})])
+    used = compaction.compact_bronze(spark, envelopes, scratch)
+    assert [r.n_current for r in used.orderBy("fetch_id").collect()] == [1, 1, 0, 1]
+
+
+def test_envelopes_are_split_without_sorting_their_points(spark):
+    envelopes = landed(spark, random_runs(3))
+    found = compaction.rows_by_fetch(envelopes, refine.refine_silver(envelopes))
+    split = compaction.split_envelopes(envelopes, spark.createDataFrame(found.collect(), found.schema))
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
