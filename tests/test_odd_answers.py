@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from seriesforge.operators import approx, reports, seasonality, vintages
 from seriesforge.operators.ingest import response_validation
-from seriesforge.sources.bronze_store import read_bronze
+from seriesforge.plans.daily import daily_end_to_end
+from seriesforge.sources.bronze_store import as_stored, read_bronze, write_envelopes
 from tests.compare import mismatches
 
 D = dt.date
@@ -75,3 +76,28 @@ def test_monthly_median_is_close(spark):
 
 def test_a_duplicated_row_is_a_mismatch():
     assert mismatches([("a", 1), ("a", 1), ("b", 2)], [("a", 1), ("b", 2)]) != ([], [])
+
+
+def test_landed_envelopes_are_known_without_opening_their_files(spark, scratch):
+    # Made up for this test: answers with odd elements, repeated fields and line breaks.
+    bodies = [
+        '[{"data": "01/01/2024", "valor": "1", "more": [1]}, 5, null, {"data": "02/01/2024", "valor": 4.5}, {"valor": "\\u00e9\\n"}]',
+        '[\n  {"data": "a", "data": "b"}\r\n]',
+        " [] ",
+        "[1e400, {}]",
+    ]
+    rows = [(series, D(2024, 1, 1), "x", i, body) for i, body in enumerate(bodies) for series in (f"0{i}", f"a b/{i}")]
+    envelopes = spark.createDataFrame(rows, "series_id string, run_date date, source string, n_points long, points_json string")
+    write_envelopes(envelopes, f"{scratch}/bronze")
+    stored = read_bronze(spark, f"{scratch}/bronze")
+    known = as_stored(envelopes)
+    assert known.dtypes == stored.dtypes
+    assert sorted(map(str, known.collect())) == sorted(map(str, stored.collect()))
+
+
+def test_a_later_day_keeps_the_observations_of_earlier_ones(spark, scratch):
+    columns = "response_id long, series_id string, run_date date, requested_at timestamp, http_status int, body string"
+    for day in (1, 2):
+        answer = (day, "7", D(2024, 1, day), dt.datetime(2024, 1, day), 200, f'[{{"data": "0{day}/01/2024", "valor": "{day}"}}]')
+        gold = daily_end_to_end(spark, spark.createDataFrame([answer], columns), scratch)
+        assert [(r.n_obs, r.max_value) for r in gold.collect()] == [(day, float(day))]
