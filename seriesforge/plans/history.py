@@ -11,7 +11,7 @@ from seriesforge.operators.refine import refine_silver
 from seriesforge.plans.landing import DEFAULT_SOURCE, landed_spans
 from seriesforge.plans.layers import layer_paths, refresh_layers
 from seriesforge.plans.workspace import materialize
-from seriesforge.sources.bronze_store import read_bronze, write_envelopes
+from seriesforge.sources.bronze_store import as_stored, has_envelopes, read_bronze, write_envelopes
 from seriesforge.sources.http import fetch_series, http_get
 
 ANSWER_POINTS = "array<struct<data: string, valor: string>>"
@@ -62,8 +62,11 @@ def load_history(
     failed.write.mode("overwrite").parquet(f"{paths['reports']}/failed_history")
     complete = answers.join(failed.select("series_id").distinct(), "series_id", "left_anti")
     store = f"{root.rstrip('/')}/history"
-    write_envelopes(joined_answers(complete), store)
+    earlier = has_envelopes(spark, store)
+    joined = materialize(joined_answers(complete), "history_envelopes")
+    write_envelopes(joined, store)
     asked = complete.groupBy("series_id", "run_date").agg(F.count("*").alias("n_requests"))
-    landed = read_bronze(spark, store)
+    # Both the layers and the report use the envelopes, so they are parsed once; those of a new store are all in ``joined``.
+    landed = materialize(read_bronze(spark, store) if earlier else as_stored(joined), "history_landed")
     refresh_layers(spark, envelopes.select(*landed.columns).unionByName(landed), root, register=False)
     return landed_spans(landed).join(asked, ["series_id", "run_date"]).select("series_id", "path", "n_requests", "n_points", "first_date", "last_date")
